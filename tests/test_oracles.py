@@ -1,0 +1,35 @@
+"""Every job with a reference SQL file returns the same rows as that SQL run in DuckDB."""
+
+from __future__ import annotations
+
+import glob
+import os
+
+import duckdb
+import pytest
+
+from hearthbook import jobs
+from hearthbook.plans import sql as sql_folder
+from tests.compare import assert_same_rows
+
+SQL_DIR = os.path.dirname(sql_folder.__file__)
+NAMES = sorted(os.path.basename(p)[:-4] for p in glob.glob(os.path.join(SQL_DIR, "*.sql")))
+
+
+@pytest.fixture(scope="module")
+def duck(sf01):
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(sf01, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_reference_sql(spark, sf01, duck, name):
+    with open(os.path.join(SQL_DIR, f"{name}.sql")) as f:
+        sql = f.read()
+    expected = duck.sql(sql)
+    df = getattr(jobs, name)(spark, sf01)
+    assert df.columns == [c for c in expected.columns], name
+    assert_same_rows(df.collect(), expected.fetchall(), name)
