@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,29 +14,6 @@ from hearthbook.schemas import LEVEL_NAMES, PSNP_ATTRIBUTE
 LEVEL_ID_COLUMNS = {name: f"idlevel{k}" for k, name in enumerate(LEVEL_NAMES, start=2)}
 
 
-def attach_unit_names(df: DataFrame, units: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Add the unit name for each id column; ``columns`` maps id column -> output name.
-
-    Rows whose id is null or unknown are dropped (inner join).  Each lookup is built
-    from the distinct ids actually referenced at that level, so the top levels (a few
-    regions and zones) become tiny tables that adaptive execution broadcasts, instead
-    of a shuffle join in which four region ids would hold every row.  Unit ids are
-    unique, so the lookups never multiply rows.
-    """
-    names = units.select(F.col("organisationunitid").alias("_unit"), F.col("name").alias("_name"))
-    lookups = {}
-    for id_col, out in columns.items():
-        # Taken from the input, not from the frame being joined, so the plan
-        # grows linearly with the number of levels.
-        used = df.select(F.col(id_col).alias("_unit")).where(F.col("_unit").isNotNull()).distinct()
-        lookups[id_col] = used.join(names, "_unit").select(
-            F.col("_unit").alias(id_col), F.col("_name").alias(out)
-        )
-    for id_col, lookup in lookups.items():
-        df = df.join(lookup, id_col)
-    return df
-
-
 def unit_paths(structure: DataFrame, units: DataFrame) -> DataFrame:
     """Each stored ancestor row with the names of levels 2..6.
 
@@ -45,13 +21,33 @@ def unit_paths(structure: DataFrame, units: DataFrame) -> DataFrame:
     all name existing units.  Names are kept exactly as stored.  Level-7 units are
     included and share their group's idlevel6.
 
+    The five ancestor ids are unpivoted into (row, level, ancestor) and named with a
+    single join against the unit table, then pivoted back with one grouped
+    aggregation: one join and one shuffle for all levels, instead of one join per
+    level.  Unit ids are unique, so a row is complete exactly when all five of its
+    ancestors were found.  Repeated ancestor rows stay repeated.
+
     Columns: organisationunitid, idlevel6, region, zone, woreda, kebele, vesa.
     """
     ids = list(LEVEL_ID_COLUMNS.values())
+    key = ["organisationunitid", *ids]
     complete = reduce(operator.and_, [F.col(c).isNotNull() for c in ids])
-    base = structure.select("organisationunitid", *ids).where(complete)
-    named = attach_unit_names(base, units, {v: k for k, v in LEVEL_ID_COLUMNS.items()})
-    return named.select("organisationunitid", "idlevel6", *LEVEL_NAMES)
+    pairs = ", ".join(f"'{name}', {col}" for name, col in LEVEL_ID_COLUMNS.items())
+    long = structure.where(complete).select(*key, F.expr(f"stack({len(ids)}, {pairs}) AS (_level, _unit)"))
+    names = units.select(F.col("organisationunitid").alias("_unit"), F.col("name").alias("_name"))
+    named = long.join(names, "_unit", "left")
+    wide = named.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count("_name").alias("_found"),
+        *[F.max(F.when(F.col("_level") == name, F.col("_name"))).alias(name) for name in LEVEL_NAMES],
+    )
+    # Identical stored rows fall into one group; give each of them its row back.
+    copies = F.explode(F.array_repeat(F.lit(1), (F.col("_n") / len(ids)).cast("int")))
+    return (
+        wide.where(F.col("_found") == F.col("_n"))
+        .select("organisationunitid", "idlevel6", *LEVEL_NAMES, copies.alias("_copy"))
+        .drop("_copy")
+    )
 
 
 def household_attribute(attribute_values: DataFrame, attribute_id: int, name: str) -> DataFrame:
