@@ -39,29 +39,52 @@ def _out(spark: SparkSession, job: str, out: str | None) -> str:
     return out or job_output_dir(spark, job)
 
 
+def _dimension(spark: SparkSession, dimension_path: str | None):
+    """A household dimension stored earlier by :func:`household_dimension`, if given."""
+    return spark.read.parquet(dimension_path) if dimension_path else None
+
+
 # ---------------------------------------------------------------------------
 # Reports
 # ---------------------------------------------------------------------------
 
 
-def savings_by_year(spark: SparkSession, path: str, year: int = 2018) -> DataFrame:
-    return reports.savings_by_year(_tables(spark, path), year)
+def savings_by_year(spark: SparkSession, path: str, year: int = 2018, dimension_path: str | None = None) -> DataFrame:
+    """Daily savings per household in ``year``; ``dimension_path`` reuses a stored dimension."""
+    return reports.savings_by_year(_tables(spark, path), year, dimension=_dimension(spark, dimension_path))
 
 
-def loans_by_year(spark: SparkSession, path: str, year: int = 2018) -> DataFrame:
-    return reports.loans_by_year(_tables(spark, path), year)
+def loans_by_year(spark: SparkSession, path: str, year: int = 2018, dimension_path: str | None = None) -> DataFrame:
+    """Daily loans per household in ``year``; ``dimension_path`` reuses a stored dimension."""
+    return reports.loans_by_year(_tables(spark, path), year, dimension=_dimension(spark, dimension_path))
 
 
 def savings_by_period(
-    spark: SparkSession, path: str, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END, closed: str = "both"
+    spark: SparkSession,
+    path: str,
+    start: dt.date = DEFAULT_START,
+    end: dt.date = DEFAULT_END,
+    closed: str = "both",
+    dimension_path: str | None = None,
 ) -> DataFrame:
-    return reports.savings_by_period(_tables(spark, path), start, end, closed)
+    """Daily savings per household from ``start`` to ``end`` (see :class:`DateRange`)."""
+    return reports.savings_by_period(
+        _tables(spark, path), start, end, closed, dimension=_dimension(spark, dimension_path)
+    )
 
 
 def loans_by_period(
-    spark: SparkSession, path: str, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END, closed: str = "both"
+    spark: SparkSession,
+    path: str,
+    start: dt.date = DEFAULT_START,
+    end: dt.date = DEFAULT_END,
+    closed: str = "both",
+    dimension_path: str | None = None,
 ) -> DataFrame:
-    return reports.loans_by_period(_tables(spark, path), start, end, closed)
+    """Daily loans per household from ``start`` to ``end`` (see :class:`DateRange`)."""
+    return reports.loans_by_period(
+        _tables(spark, path), start, end, closed, dimension=_dimension(spark, dimension_path)
+    )
 
 
 def household_report(
@@ -72,10 +95,19 @@ def household_report(
     attribute_id: int = PSNP_ATTRIBUTE,
     lenient: bool = False,
     out: str | None = None,
+    dimension_path: str | None = None,
 ) -> DataFrame:
-    """Write the general report for any measure and period to ``out`` (replacing it)."""
+    """Write the general report for any measure and period to ``out`` (replacing it).
+
+    ``period`` is a :class:`Year`, a :class:`DateRange` or :class:`AllTime`.
+    """
     report = reports.household_report(
-        _tables(spark, path), element_id, period, attribute_id, lenient=lenient
+        _tables(spark, path),
+        element_id,
+        period,
+        attribute_id,
+        lenient=lenient,
+        dimension=_dimension(spark, dimension_path),
     )
     return stored.write_table(report, _out(spark, "household_report", out))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hearthbook.functions.amounts import is_decimal_text, parse_amount
 from hearthbook.functions.periods import AllTime, Year, date_literal, month_start
 from hearthbook.operators.facts import link_to_households, measure_values, positive_value_facts
+from hearthbook.operators.medians import group_medians
 from hearthbook.operators.places import household_regions
 from hearthbook.operators.topk import top_k_per_group
 from hearthbook.operators.versions import latest_value_per_element
@@ -311,15 +312,18 @@ def approx_saving_quantiles_by_region(tables: CaseTables, year: int = 2018, accu
 
 
 def saving_outliers_by_vesa(tables: CaseTables, year: int = 2018, threshold: float = 5.0) -> DataFrame:
-    """Daily household savings above group median + threshold * MAD of their group."""
+    """Daily household savings above group median + threshold * MAD of their group.
+
+    Medians are exact (mean of the two middle values for an even count) and are
+    found by a distributed sort, so a very large group needs no single big buffer.
+    """
     report = savings_by_year(tables, year)
-    medians = report.groupBy(*LEVEL_NAMES).agg(F.median("saving_amount").alias("group_median"))
-    with_median = report.join(medians, list(LEVEL_NAMES))
-    mads = with_median.groupBy(*LEVEL_NAMES).agg(
-        F.median(F.abs(F.col("saving_amount") - F.col("group_median"))).alias("group_mad")
-    )
+    places = list(LEVEL_NAMES)
+    with_median = report.join(group_medians(report, places, "saving_amount", "group_median"), places)
+    deviations = with_median.withColumn("_dev", F.abs(F.col("saving_amount") - F.col("group_median")))
+    mads = group_medians(deviations, places, "_dev", "group_mad")
     return (
-        with_median.join(mads, list(LEVEL_NAMES))
+        with_median.join(mads, places)
         .where(
             (F.col("group_mad") > 0)
             & (F.col("saving_amount") > F.col("group_median") + F.lit(threshold) * F.col("group_mad"))

@@ -147,7 +147,7 @@ def refresh_report(
         "report_month",
         F.lit(False).alias("present"),
     )
-    merged = rows.unionByName(markers).repartition("report_month").checkpoint(eager=True)
+    merged = rows.unionByName(markers).checkpoint(eager=True)
     overwrite_partitions(merged, _report_path(store), ["report_month"])
     spark.createDataFrame([(new,)], WATERMARK_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
         _watermark_path(store)

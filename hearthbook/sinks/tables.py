@@ -25,9 +25,15 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions present in ``df``; other partitions stay as they were."""
+    """Replace only the partitions present in ``df``; other partitions stay as they were.
+
+    Rows are rebalanced on the partition columns first, so each partition is written
+    by few tasks (few files), while adaptive execution still splits a partition that
+    holds far more rows than the others.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

@@ -99,3 +99,12 @@ def test_jdbc_settings_come_from_the_environment(monkeypatch):
     monkeypatch.delenv("HEARTHBOOK_JDBC_URL")
     with pytest.raises(ValueError):
         JdbcSource.from_env()
+
+
+def test_reports_can_reuse_a_stored_dimension(spark, sf001, scratch_dir):
+    from hearthbook import jobs
+
+    stored = jobs.household_dimension(spark, sf001, out=scratch_dir + "/dim")
+    assert stored.count() > 0
+    reused = jobs.savings_by_year(spark, sf001, 2018, dimension_path=scratch_dir + "/dim")
+    assert_same_rows(reused.collect(), jobs.savings_by_year(spark, sf001, 2018).collect(), "stored dimension")

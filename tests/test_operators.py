@@ -111,3 +111,17 @@ def test_upsert_latest_values_equals_latest_over_all_batches(spark, scratch_dir)
     got = sorted(tuple(r) for r in again.drop("bucket").collect())
     want = sorted(tuple(r) for r in latest_rows(_values(spark, first + second)).collect())
     assert got == want
+
+
+def test_group_medians_match_brute_force(spark):
+    from statistics import median
+
+    from hearthbook.operators.medians import group_medians
+
+    rnd = random.Random(11)
+    # One group holds half of the rows; one group key is null.
+    rows = [("hot" if i % 2 else rnd.choice(["a", "b", None]), float(rnd.randrange(40))) for i in range(1501)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r["median"] for r in group_medians(df, ["g"], "v").collect()}
+    want = {g: median([v for k, v in rows if k == g]) for g in {k for k, _ in rows}}
+    assert got == want
