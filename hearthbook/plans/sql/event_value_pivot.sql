@@ -1,13 +1,13 @@
 WITH wide AS (
   SELECT programstageinstanceid,
-  arg_max(value, (lastupdated IS NOT NULL, coalesce(lastupdated, TIMESTAMP '0001-01-01'), created, value IS NOT NULL, coalesce(value, ''))) FILTER (WHERE dataelementid = 2677) AS saving,
-  arg_max(value, (lastupdated IS NOT NULL, coalesce(lastupdated, TIMESTAMP '0001-01-01'), created, value IS NOT NULL, coalesce(value, ''))) FILTER (WHERE dataelementid = 2673) AS loan,
-  arg_max(value, (lastupdated IS NOT NULL, coalesce(lastupdated, TIMESTAMP '0001-01-01'), created, value IS NOT NULL, coalesce(value, ''))) FILTER (WHERE dataelementid = 2674) AS repaid,
-  arg_max(value, (lastupdated IS NOT NULL, coalesce(lastupdated, TIMESTAMP '0001-01-01'), created, value IS NOT NULL, coalesce(value, ''))) FILTER (WHERE dataelementid = 2680) AS fine,
-  arg_max(value, (lastupdated IS NOT NULL, coalesce(lastupdated, TIMESTAMP '0001-01-01'), created, value IS NOT NULL, coalesce(value, ''))) FILTER (WHERE dataelementid = 2681) AS attended,
-  arg_max(value, (lastupdated IS NOT NULL, coalesce(lastupdated, TIMESTAMP '0001-01-01'), created, value IS NOT NULL, coalesce(value, ''))) FILTER (WHERE dataelementid = 2682) AS notes,
-  arg_max(value, (lastupdated IS NOT NULL, coalesce(lastupdated, TIMESTAMP '0001-01-01'), created, value IS NOT NULL, coalesce(value, ''))) FILTER (WHERE dataelementid = 2683) AS purpose,
-  arg_max(value, (lastupdated IS NOT NULL, coalesce(lastupdated, TIMESTAMP '0001-01-01'), created, value IS NOT NULL, coalesce(value, ''))) FILTER (WHERE dataelementid = 2684) AS meeting_date
+  (arg_max(struct_pack(v := value), (lastupdated IS NOT NULL, coalesce(lastupdated, TIMESTAMP '0001-01-01'), created, value IS NOT NULL, coalesce(value, ''))) FILTER (WHERE dataelementid = 2677)).v AS saving,
+  (arg_max(struct_pack(v := value), (lastupdated IS NOT NULL, coalesce(lastupdated, TIMESTAMP '0001-01-01'), created, value IS NOT NULL, coalesce(value, ''))) FILTER (WHERE dataelementid = 2673)).v AS loan,
+  (arg_max(struct_pack(v := value), (lastupdated IS NOT NULL, coalesce(lastupdated, TIMESTAMP '0001-01-01'), created, value IS NOT NULL, coalesce(value, ''))) FILTER (WHERE dataelementid = 2674)).v AS repaid,
+  (arg_max(struct_pack(v := value), (lastupdated IS NOT NULL, coalesce(lastupdated, TIMESTAMP '0001-01-01'), created, value IS NOT NULL, coalesce(value, ''))) FILTER (WHERE dataelementid = 2680)).v AS fine,
+  (arg_max(struct_pack(v := value), (lastupdated IS NOT NULL, coalesce(lastupdated, TIMESTAMP '0001-01-01'), created, value IS NOT NULL, coalesce(value, ''))) FILTER (WHERE dataelementid = 2681)).v AS attended,
+  (arg_max(struct_pack(v := value), (lastupdated IS NOT NULL, coalesce(lastupdated, TIMESTAMP '0001-01-01'), created, value IS NOT NULL, coalesce(value, ''))) FILTER (WHERE dataelementid = 2682)).v AS notes,
+  (arg_max(struct_pack(v := value), (lastupdated IS NOT NULL, coalesce(lastupdated, TIMESTAMP '0001-01-01'), created, value IS NOT NULL, coalesce(value, ''))) FILTER (WHERE dataelementid = 2683)).v AS purpose,
+  (arg_max(struct_pack(v := value), (lastupdated IS NOT NULL, coalesce(lastupdated, TIMESTAMP '0001-01-01'), created, value IS NOT NULL, coalesce(value, ''))) FILTER (WHERE dataelementid = 2684)).v AS meeting_date
   FROM trackedentitydatavalue GROUP BY programstageinstanceid
 )
 SELECT e.programstageinstanceid, e.programinstanceid, e.executiondate,

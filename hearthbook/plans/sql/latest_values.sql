@@ -1,5 +1,5 @@
 SELECT programstageinstanceid, dataelementid,
-       arg_max(value, (lastupdated IS NOT NULL, coalesce(lastupdated, TIMESTAMP '0001-01-01'), created, value IS NOT NULL, coalesce(value, ''))) AS value,
-       arg_max(created, (lastupdated IS NOT NULL, coalesce(lastupdated, TIMESTAMP '0001-01-01'), created, value IS NOT NULL, coalesce(value, ''))) AS created,
-       arg_max(lastupdated, (lastupdated IS NOT NULL, coalesce(lastupdated, TIMESTAMP '0001-01-01'), created, value IS NOT NULL, coalesce(value, ''))) AS lastupdated
+       arg_max(struct_pack(v := value), (lastupdated IS NOT NULL, coalesce(lastupdated, TIMESTAMP '0001-01-01'), created, value IS NOT NULL, coalesce(value, ''))).v AS value,
+       arg_max(struct_pack(v := created), (lastupdated IS NOT NULL, coalesce(lastupdated, TIMESTAMP '0001-01-01'), created, value IS NOT NULL, coalesce(value, ''))).v AS created,
+       arg_max(struct_pack(v := lastupdated), (lastupdated IS NOT NULL, coalesce(lastupdated, TIMESTAMP '0001-01-01'), created, value IS NOT NULL, coalesce(value, ''))).v AS lastupdated
 FROM trackedentitydatavalue GROUP BY programstageinstanceid, dataelementid

@@ -17,7 +17,7 @@ dim AS (
     ON a.trackedentityinstanceid = h.trackedentityinstanceid AND a.trackedentityattributeid = 3195
 ),
 latest AS (
-  SELECT programstageinstanceid, arg_max(value, (lastupdated IS NOT NULL, coalesce(lastupdated, TIMESTAMP '0001-01-01'), created, value IS NOT NULL, coalesce(value, ''))) AS v
+  SELECT programstageinstanceid, arg_max(struct_pack(v := value), (lastupdated IS NOT NULL, coalesce(lastupdated, TIMESTAMP '0001-01-01'), created, value IS NOT NULL, coalesce(value, ''))).v AS v
   FROM trackedentitydatavalue WHERE dataelementid = 2681 GROUP BY programstageinstanceid
 ),
 answers AS (
