@@ -14,7 +14,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthbook.functions.amounts import is_decimal_text, parse_amount
+from hearthbook.functions.amounts import is_decimal_text, parse_amount, trimmed
 from hearthbook.functions.periods import AllTime, Year, date_literal, month_start
 from hearthbook.operators.facts import link_to_households, measure_values, positive_value_facts
 from hearthbook.operators.medians import group_medians
@@ -483,7 +483,7 @@ def loan_purpose_mix(tables: CaseTables) -> DataFrame:
         tables.trackedentitydatavalue, tables.programstageinstance, tables.programinstance, LOAN, AllTime()
     )
     purposes = latest_value_per_element(tables.trackedentitydatavalue, {"purpose": LOAN_PURPOSE})
-    purpose = F.lower(F.trim(F.col("purpose")))
+    purpose = F.lower(trimmed("purpose"))
     tagged = loans.join(purposes, "programstageinstanceid", "left").select(
         "trackedentityinstanceid",
         F.year("report_date").cast("int").alias("year"),
