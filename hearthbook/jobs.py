@@ -14,12 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.functions.periods import AllTime, Year
+from hearthbook.functions.amounts import as_double, parse_amount
+from hearthbook.functions.periods import AllTime, DateRange, Year, in_period, in_year, report_date, timestamp_text
 from hearthbook.operators import facts as fact_ops
 from hearthbook.operators import places
 from hearthbook.operators.views import View, apply_view
 from hearthbook.plans import analytics, hierarchy, quality, reports, views
-from hearthbook.schemas import PSNP_ATTRIBUTE, REPORT_KEYS, SAVING
+from hearthbook.schemas import LOAN, PSNP_ATTRIBUTE, REPORT_KEYS, SAVING
 from hearthbook.session import job_output_dir
 from hearthbook.sinks import export, snapshots, tables as stored
 from hearthbook.sources.files import load_case_tables as _load_case_tables
@@ -137,6 +138,134 @@ def savings_and_loans_daily(spark: SparkSession, path: str, year: int = 2018) ->
     return reports.savings_and_loans_daily(_tables(spark, path), year)
 
 
+# ---------------------------------------------------------------------------
+# Building blocks of the reports, each as a job over the whole tables
+# ---------------------------------------------------------------------------
+
+
+def measure_rows(spark: SparkSession, path: str, element_id: int = SAVING) -> DataFrame:
+    """Value rows of one data element, every stored column."""
+    values = _tables(spark, path).trackedentitydatavalue
+    return values.where(F.col("dataelementid") == F.lit(element_id))
+
+
+def positive_amounts(spark: SparkSession, path: str, element_id: int = SAVING) -> DataFrame:
+    """Value rows of one element with an amount above zero (over all time)."""
+    return fact_ops.measure_values(_tables(spark, path).trackedentitydatavalue, element_id, AllTime())
+
+
+def values_in_year(spark: SparkSession, path: str, year: int = 2018) -> DataFrame:
+    """Value rows last updated in one calendar year, as a range on the timestamp."""
+    return _tables(spark, path).trackedentitydatavalue.where(in_year("lastupdated", year))
+
+
+def values_in_period(
+    spark: SparkSession,
+    path: str,
+    start: dt.date = DEFAULT_START,
+    end: dt.date = DEFAULT_END,
+    closed: str = "both",
+) -> DataFrame:
+    """Value rows last updated in a date range (see :class:`DateRange`)."""
+    return _tables(spark, path).trackedentitydatavalue.where(
+        in_period("lastupdated", DateRange(start, end, closed))
+    )
+
+
+def psnp_attribute_rows(spark: SparkSession, path: str, attribute_id: int = PSNP_ATTRIBUTE) -> DataFrame:
+    """(trackedentityinstanceid, psnp_number) for every stored attribute row."""
+    return places.household_attribute(_tables(spark, path).trackedentityattributevalue, attribute_id, "psnp_number")
+
+
+def placed_households(spark: SparkSession, path: str) -> DataFrame:
+    """Each household with the five names of every ancestor row of its unit."""
+    t = _tables(spark, path)
+    paths = places.unit_paths(t.orgunitstructure, t.organisationunit).select(
+        F.col("idlevel6").alias("organisationunitid"), *places.LEVEL_NAMES
+    )
+    return t.trackedentityinstance.select("trackedentityinstanceid", "organisationunitid").join(
+        paths, "organisationunitid"
+    )
+
+
+def labelled_households(spark: SparkSession, path: str) -> DataFrame:
+    """The household dimension as a lazy plan (places and PSNP number)."""
+    return reports.households(_tables(spark, path))
+
+
+def household_enrolments(spark: SparkSession, path: str) -> DataFrame:
+    """Labelled households with each of their enrolments, in any programme."""
+    t = _tables(spark, path)
+    return reports.households(t).join(
+        t.programinstance.select("programinstanceid", "trackedentityinstanceid"), "trackedentityinstanceid"
+    )
+
+
+def enrolment_events(spark: SparkSession, path: str) -> DataFrame:
+    """Labelled households' enrolments with each of their events, in any state."""
+    t = _tables(spark, path)
+    return household_enrolments(spark, path).join(
+        t.programstageinstance.select("programstageinstanceid", "programinstanceid"), "programinstanceid"
+    )
+
+
+def event_values(spark: SparkSession, path: str, element_id: int = SAVING, year: int = 2018) -> DataFrame:
+    """Events of labelled households with their values of one element in one year."""
+    values = fact_ops.measure_values(
+        _tables(spark, path).trackedentitydatavalue, element_id, Year(year), keep=("value",)
+    )
+    return enrolment_events(spark, path).join(values, "programstageinstanceid")
+
+
+def detail_projection(spark: SparkSession, path: str, year: int = 2018) -> DataFrame:
+    """The eight detail columns of the yearly savings report, before summing."""
+    rows = reports.detail_rows(_tables(spark, path), SAVING, Year(year))
+    return rows.select(*REPORT_KEYS, F.col("amount").alias("saving_amount"))
+
+
+def value_report_dates(spark: SparkSession, path: str) -> DataFrame:
+    """Each value row's last-update timestamp and the report date taken from it."""
+    values = _tables(spark, path).trackedentitydatavalue
+    return values.select(
+        "programstageinstanceid", "dataelementid", "lastupdated", report_date("lastupdated").alias("report_date")
+    )
+
+
+def parsed_amounts(spark: SparkSession, path: str) -> DataFrame:
+    """Saving and loan values with their text read as exact decimals (strict)."""
+    values = _tables(spark, path).trackedentitydatavalue
+    guard = F.col("dataelementid").isin(SAVING, LOAN)
+    return values.where(guard).select(
+        "programstageinstanceid", "dataelementid", "value", parse_amount("value", guard).alias("amount")
+    )
+
+
+def amounts_as_double(spark: SparkSession, path: str, year: int = 2018) -> DataFrame:
+    """Exact daily savings sums per report key, and the same sums as double."""
+    t = _tables(spark, path)
+    daily = fact_ops.daily_household_amounts(
+        t.trackedentitydatavalue, t.programstageinstance, t.programinstance, SAVING, Year(year)
+    )
+    exact = daily.join(reports.households(t), "trackedentityinstanceid").groupBy(*REPORT_KEYS).agg(
+        F.sum("amount").alias("exact_amount")
+    )
+    return exact.withColumn("saving_amount", as_double("exact_amount"))
+
+
+def timestamp_texts(spark: SparkSession, path: str, year: int = 2018) -> DataFrame:
+    """Last-update timestamps as text, with the text and range tests for one year side by side."""
+    values = _tables(spark, path).trackedentitydatavalue
+    text = timestamp_text("lastupdated")
+    return values.select(
+        "programstageinstanceid",
+        "dataelementid",
+        "lastupdated",
+        text.alias("lastupdated_text"),
+        text.like(f"{year}%").alias("text_in_year"),
+        in_year("lastupdated", year).alias("range_in_year"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Views of the reports
 # ---------------------------------------------------------------------------

@@ -48,20 +48,21 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-# Number of hash buckets of the current-state value table.  An upsert rewrites only
-# the buckets its batch touches.
-VALUE_BUCKETS = 64
+# Events per bucket of the current-state value table.  Event ids grow in order of
+# creation and new or corrected values mostly belong to recent events, so buckets of
+# consecutive ids let an upsert rewrite only the few newest buckets.
+EVENTS_PER_BUCKET = 1_000_000
 
 
-def value_bucket(col: str = "programstageinstanceid", buckets: int = VALUE_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+def value_bucket(col: str = "programstageinstanceid", width: int = EVENTS_PER_BUCKET):
+    return F.floor(F.col(col) / F.lit(width)).cast("long")
 
 
 def upsert_latest_values(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
     """Merge a batch of value rows into the current-state table at ``path``.
 
     The table holds one row per (event, data element) - its latest version - and is
-    partitioned by a hash bucket of the event id.  For every bucket the batch
+    partitioned by buckets of consecutive event ids.  For every bucket the batch
     touches, the stored rows and the batch rows are merged (latest version wins) and
     that bucket alone is rewritten; other buckets are not read or written.  The
     merged buckets are checkpointed before the overwrite, since they are computed
@@ -73,8 +74,8 @@ def upsert_latest_values(spark: SparkSession, batch: DataFrame, path: str) -> Da
         return spark.read.parquet(path)
     stored = spark.read.parquet(path)
     touched = incoming.select("bucket").distinct()
-    # The touched-bucket list has at most VALUE_BUCKETS rows.
-    current = stored.join(F.broadcast(touched), "bucket", "left_semi")
+    # Partition pruning: only the touched buckets' folders are listed and read.
+    current = stored.join(touched, "bucket", "left_semi")
     merged = latest_rows(current.drop("bucket").unionByName(incoming.drop("bucket")), VALUE_KEY)
     merged = merged.withColumn("bucket", value_bucket()).checkpoint(eager=True)
     overwrite_partitions(merged, path, ["bucket"])
