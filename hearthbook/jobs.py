@@ -9,6 +9,7 @@ unless an output path is given, and return the stored rows read back.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -682,16 +683,28 @@ def _run_stream(spark: SparkSession, query: DataFrame, job: str, out: str | None
     return live.current_rows(spark, f"{base}/table", key)
 
 
+def _value_landing(path: str) -> tuple[str, str | None]:
+    """Folder (and file-name pattern) that holds the value files under ``path``.
+
+    A value table stored as a folder of part files is streamed as that folder; a
+    single-file table is picked out of ``path`` by its name.
+    """
+    table = os.path.join(path, "trackedentitydatavalue.parquet")
+    if os.path.isfile(table):
+        return path, "trackedentitydatavalue.parquet"
+    return table, None
+
+
 def streaming_daily_savings(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Daily savings kept current from value files arriving in ``path``."""
-    values = live.value_stream(spark, path, "trackedentitydatavalue.parquet")
+    values = live.value_stream(spark, *_value_landing(path))
     query = live.daily_savings_stream(_tables(spark, path), values)
     return _run_stream(spark, query, "streaming_daily_savings", out, REPORT_KEYS)
 
 
 def streaming_value_arrivals(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Hourly count of arriving values per data element from files in ``path``."""
-    values = live.value_stream(spark, path, "trackedentitydatavalue.parquet")
+    values = live.value_stream(spark, *_value_landing(path))
     return _run_stream(
         spark, live.value_arrivals_stream(values), "streaming_value_arrivals", out, ("hour", "dataelementid")
     )
