@@ -21,15 +21,27 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+# Stored schema per table location, read once per process: inferring a Parquet
+# schema runs a small Spark job, which every report would otherwise repeat.
+_stored_schemas: dict[str, dict] = {}
+
+
+def stored_schema(spark: SparkSession, path: str) -> dict:
+    """Column name (lower case) -> type as stored in the files at ``path``."""
+    if path not in _stored_schemas:
+        _stored_schemas[path] = {f.name.lower(): f.dataType for f in spark.read.parquet(path).schema.fields}
+    return _stored_schemas[path]
+
+
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one table with its declared schema.
 
-    The file footer is checked first, so a missing column or a type that differs
+    The stored schema is checked first, so a missing column or a type that differs
     from the declaration fails here rather than turning into nulls later.  Only the
     declared columns are read; extra columns are ignored.
     """
     declared = CASE_TABLES[name]
-    stored = {f.name.lower(): f.dataType for f in spark.read.parquet(path).schema.fields}
+    stored = stored_schema(spark, path)
     for field in declared.fields:
         if field.name not in stored:
             raise SchemaMismatch(f"{name}: column {field.name} is missing in {path}")
