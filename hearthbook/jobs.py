@@ -26,6 +26,7 @@ from hearthbook.session import job_output_dir
 from hearthbook.sinks import export, snapshots, tables as stored
 from hearthbook.sources.files import load_case_tables as _load_case_tables
 from hearthbook.sources.files import read_case_tables
+from hearthbook.sources.jdbc import JdbcSource, read_query, table_row_counts
 from hearthbook.streaming import live
 
 # Default date range of the period reports: the first quarter of 2018.
@@ -644,6 +645,27 @@ def load_case_tables(spark: SparkSession, path: str) -> DataFrame:
     return _load_case_tables(spark, path)
 
 
+def load_case_tables_jdbc(spark: SparkSession, source: JdbcSource | None = None) -> DataFrame:
+    """Row count of every report table, counted inside the database.
+
+    The tables themselves are opened with :func:`read_case_tables_jdbc`, which reads
+    each large table as parallel ranges of its id.  Connection settings come from
+    ``source`` or from the ``HEARTHBOOK_JDBC_*`` environment variables.
+    """
+    return table_row_counts(spark, source or JdbcSource.from_env())
+
+
+def database_detail_query(
+    spark: SparkSession,
+    sql: str,
+    source: JdbcSource | None = None,
+    partition_column: str | None = None,
+    bounds: tuple[int, int] | None = None,
+) -> DataFrame:
+    """Rows of a caller-supplied SQL query run inside the source database."""
+    return read_query(spark, source or JdbcSource.from_env(), sql, partition_column, bounds)
+
+
 def report_snapshot_write(
     spark: SparkSession, path: str, years: Sequence[int] | None = None, out: str | None = None
 ) -> DataFrame:
