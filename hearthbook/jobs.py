@@ -23,7 +23,7 @@ from hearthbook.operators.views import View, apply_view
 from hearthbook.plans import analytics, hierarchy, quality, reports, views
 from hearthbook.schemas import LOAN, PSNP_ATTRIBUTE, REPORT_KEYS, SAVING
 from hearthbook.session import job_output_dir
-from hearthbook.sinks import export, snapshots, tables as stored
+from hearthbook.sinks import export, layout, snapshots, tables as stored
 from hearthbook.sources.files import load_case_tables as _load_case_tables
 from hearthbook.sources.files import read_case_tables
 from hearthbook.sources.jdbc import JdbcSource, read_query, table_row_counts
@@ -666,6 +666,16 @@ def database_detail_query(
     return read_query(spark, source or JdbcSource.from_env(), sql, partition_column, bounds)
 
 
+def value_layout(spark: SparkSession, path: str, out: str | None = None, files: int | None = None) -> DataFrame:
+    """Store the value table partitioned by element and sorted by last update.
+
+    Point ``read_case_tables(..., paths={"trackedentitydatavalue": out})`` at the
+    result and every report prunes folders and row groups by element and period.
+    """
+    values = _tables(spark, path).trackedentitydatavalue
+    return layout.write_value_layout(values, _out(spark, "value_layout", out), files)
+
+
 def report_snapshot_write(
     spark: SparkSession, path: str, years: Sequence[int] | None = None, out: str | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hearthbook.schemas import CASE_TABLES
 from hearthbook.sources.tables import CaseTables
@@ -37,15 +38,17 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one table with its declared schema.
 
     The stored schema is checked first, so a missing column or a type that differs
-    from the declaration fails here rather than turning into nulls later.  Only the
-    declared columns are read; extra columns are ignored.
+    from the declaration fails here rather than turning into nulls later (a stored
+    int read as a declared long, as partition folders infer it, is accepted).  Only
+    the declared columns are read; extra columns are ignored.
     """
     declared = CASE_TABLES[name]
     stored = stored_schema(spark, path)
     for field in declared.fields:
         if field.name not in stored:
             raise SchemaMismatch(f"{name}: column {field.name} is missing in {path}")
-        if stored[field.name] != field.dataType:
+        widened = (stored[field.name], field.dataType) == (T.IntegerType(), T.LongType())
+        if stored[field.name] != field.dataType and not widened:
             raise SchemaMismatch(
                 f"{name}: column {field.name} is {stored[field.name].simpleString()}, "
                 f"declared {field.dataType.simpleString()}"

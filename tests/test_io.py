@@ -108,3 +108,22 @@ def test_reports_can_reuse_a_stored_dimension(spark, sf001, scratch_dir):
     assert stored.count() > 0
     reused = jobs.savings_by_year(spark, sf001, 2018, dimension_path=scratch_dir + "/dim")
     assert_same_rows(reused.collect(), jobs.savings_by_year(spark, sf001, 2018).collect(), "stored dimension")
+
+
+def test_value_layout_prunes_folders_and_keeps_reports(spark, sf01, scratch_dir):
+    import contextlib
+    import io
+
+    from hearthbook.sinks.layout import write_value_layout
+
+    plain = read_case_tables(spark, sf01)
+    target = scratch_dir + "/values"
+    write_value_layout(plain.trackedentitydatavalue, target, files=16)
+    laid = read_case_tables(spark, sf01, paths={"trackedentitydatavalue": target})
+    report = reports.savings_by_year(laid, 2018)
+    assert_same_rows(report.collect(), reports.savings_by_year(plain, 2018).collect(), "laid out")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        report.explain()
+    assert "PartitionFilters: [isnotnull(dataelementid" in out.getvalue()
+    assert "(dataelementid#" in out.getvalue().split("PartitionFilters: [")[1].split("]")[0]
