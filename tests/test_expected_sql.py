@@ -1,4 +1,4 @@
-"""Every job with a reference SQL file returns the same rows as that SQL run in DuckDB."""
+"""Every job with an SQL statement of its expected rows returns those rows (run in DuckDB)."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 @pytest.mark.parametrize("tables", FOLDERS)
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, name, tables):
+def test_job_matches_expected_sql(spark, name, tables):
     folder = os.path.join(data_root(), tables)
     with open(os.path.join(SQL_DIR, f"{name}.sql")) as f:
         sql = f.read()
