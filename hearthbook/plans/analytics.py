@@ -18,6 +18,7 @@ from hearthbook.functions.amounts import is_decimal_text, parse_amount, trimmed
 from hearthbook.functions.periods import AllTime, Year, date_literal, month_start
 from hearthbook.operators.facts import link_to_households, measure_values, positive_value_facts
 from hearthbook.operators.medians import group_medians
+from hearthbook.operators.ordering import number_rows
 from hearthbook.operators.places import household_regions
 from hearthbook.operators.topk import top_k_per_group
 from hearthbook.operators.versions import latest_value_per_element
@@ -430,14 +431,25 @@ def top_saving_households_per_region(tables: CaseTables, year: int = 2018, k: in
 def stratified_household_sample(tables: CaseTables, fraction: float = 0.1, seed: int = 17) -> DataFrame:
     """A reproducible random sample of placed households, the same fraction per region.
 
-    Each household is kept when a seeded hash of its id falls below the fraction, so
-    every region is sampled at the same rate without collecting anything.
+    Each region contributes round(fraction * its households) households: those
+    first in a seeded hash order of their ids.  The households are numbered in one
+    global (region, hash) order by a distributed sort, so a region holding most
+    households is still drawn by many tasks; nothing is collected.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must be in [0, 1]")
     placed = household_regions(tables.trackedentityinstance, tables.orgunitstructure, tables.organisationunit)
-    draw = F.pmod(F.xxhash64(F.col("trackedentityinstanceid"), F.lit(seed)), F.lit(1_000_000)) / F.lit(1_000_000.0)
-    return placed.where(draw < F.lit(fraction)).select("region", "trackedentityinstanceid")
+    draw = placed.withColumn("_draw", F.xxhash64(F.col("trackedentityinstanceid"), F.lit(seed)))
+    order = [F.col("region").asc_nulls_last(), F.col("_draw").asc(), F.col("trackedentityinstanceid").asc()]
+    numbered = number_rows(draw, order, "_pos")
+    sizes = numbered.groupBy("region").agg(
+        F.min("_pos").alias("_first"), F.round(F.lit(fraction) * F.count(F.lit(1))).cast("long").alias("_take")
+    )
+    return (
+        numbered.join(sizes, "region")
+        .where(F.col("_pos") < F.col("_first") + F.col("_take"))
+        .select("region", "trackedentityinstanceid")
+    )
 
 
 def vesa_saving_clusters(tables: CaseTables, k: int = 4, seed: int = 7) -> DataFrame:

@@ -55,9 +55,11 @@ def test_sample_is_reproducible_and_drawn_from_placed_households(tables):
         tables.trackedentityinstance, tables.orgunitstructure, tables.organisationunit
     )
     total = placed.count()
-    taken = a.count()
     assert a.join(placed, ["trackedentityinstanceid", "region"], "left_anti").count() == 0
-    assert 0.15 * total <= taken <= 0.45 * total
+    sizes = {r["region"]: r["n"] for r in placed.groupBy("region").agg(F.count("*").alias("n")).collect()}
+    taken = {r["region"]: r["n"] for r in a.groupBy("region").agg(F.count("*").alias("n")).collect()}
+    for region, n in sizes.items():
+        assert taken.get(region, 0) == int(0.3 * n + 0.5)
     assert analytics.stratified_household_sample(tables, 1.0).count() == total
     assert analytics.stratified_household_sample(tables, 0.0).count() == 0
 
