@@ -34,15 +34,18 @@ def parse_amount(
 
     Only rows where ``guard`` holds are parsed; others give null, so text stored
     under other measures can never fail a report, whatever order the optimizer
-    evaluates predicates in.  With ``strict`` a guarded value that is not a number
-    fails the job (ANSI cast); otherwise it becomes null.
+    evaluates predicates in.  With ``strict`` a guarded value that is not a number,
+    or does not fit the type, fails the job; otherwise it becomes null.
     """
     text = trimmed(value)
-    parsed = F.when(text.rlike(DECIMAL_TEXT), text.try_cast(AMOUNT_TYPE))
+    exact = text.try_cast(AMOUNT_TYPE)
+    parsed = F.when(text.rlike(DECIMAL_TEXT) & exact.isNotNull(), exact)
     if strict:
         parsed = parsed.when(
             text.isNotNull(),
-            F.raise_error(F.concat(F.lit("amount is not a decimal number: '"), _col(value), F.lit("'"))),
+            F.raise_error(
+                F.concat(F.lit("amount is not a decimal number in range: '"), _col(value), F.lit("'"))
+            ),
         )
     return parsed if guard is None else F.when(guard, parsed)
 

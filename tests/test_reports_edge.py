@@ -132,3 +132,32 @@ def test_savings_and_loans_side_by_side(tables):
     assert (first["saving_amount"], first["loan_amount"]) == (20.0, 1e10)
     nulls = [r for r in both if r["psnp_number"] is None]
     assert nulls[0]["loan_amount"] is None
+
+
+def test_view_filters_are_literal_and_inclusive(spark):
+    from hearthbook.operators.views import apply_view
+
+    # Made-up report rows for the test.
+    rows = [
+        (dt.date(2018, 1, 1), "R", "Z", "W", "K", "50%_off", "A_1", 10.0),
+        (dt.date(2018, 1, 2), "R", "Z", "W", "K", "5000ff", "A-1", 20.0),
+        (dt.date(2018, 1, 3), "R", "Z", "W", "K", None, None, 1e10),
+    ]
+    report = spark.createDataFrame(
+        rows, "report_date date, region string, zone string, woreda string, kebele string, vesa string, "
+        "psnp_number string, saving_amount double"
+    )
+
+    def count(view):
+        return apply_view(report, view).count()
+
+    assert count(View(text={"vesa": "%_"})) == 1
+    assert count(View(text={"psnp_number": "a_"})) == 1
+    assert count(View(text={"vesa": ""})) == 3
+    assert count(View(ranges={"saving_amount": (10, 20)})) == 2
+    assert count(View(ranges={"saving_amount": (None, 10)})) == 1
+    assert count(View(ranges={"report_date": (dt.date(2018, 1, 2), None)})) == 2
+    assert count(View(search="10000000000")) == 1
+    assert count(View(search="2018-01-0 r")) == 3
+    assert count(View(search="a-1 20")) == 1
+    assert count(View(search="   ")) == 3
