@@ -11,11 +11,18 @@ from pyspark.sql import SparkSession
 # Settings every job expects.  Adaptive execution re-plans joins from runtime sizes
 # (a broadcast only when the measured side is small, otherwise a shuffle join),
 # splits skewed join partitions and coalesces small shuffle partitions.
+# Runtime bloom filters let the small filtered fact side prune the event scan.
+# Streaming totals keep one state entry per report key, so state lives in RocksDB
+# (on local disk, checkpointed to the checkpoint folder) rather than executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

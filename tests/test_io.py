@@ -127,3 +127,20 @@ def test_value_layout_prunes_folders_and_keeps_reports(spark, sf01, scratch_dir)
         report.explain()
     assert "PartitionFilters: [isnotnull(dataelementid" in out.getvalue()
     assert "(dataelementid#" in out.getvalue().split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_stream_runs_with_the_recommended_settings(spark, tables, sf001, scratch_dir):
+    from hearthbook.session import RECOMMENDED_CONF
+
+    saved = {k: spark.conf.get(k) for k in RECOMMENDED_CONF}
+    try:
+        for k, v in RECOMMENDED_CONF.items():
+            spark.conf.set(k, v)
+        stream = live.value_stream(spark, sf001, "trackedentitydatavalue.parquet")
+        table = scratch_dir + "/arrivals"
+        live.start(live.value_arrivals_stream(stream), table, scratch_dir + "/ck", available_now=True).awaitTermination()
+        total = live.current_rows(spark, table, ["hour", "dataelementid"]).agg(F.sum("values")).first()[0]
+        assert total == tables.trackedentitydatavalue.count()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
