@@ -507,6 +507,14 @@ def loan_purpose_mix(spark: SparkSession, path: str) -> DataFrame:
     return analytics.loan_purpose_mix(_tables(spark, path))
 
 
+def loan_repayment_by_vesa(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.loan_repayment_by_vesa(_tables(spark, path))
+
+
+def fines_by_vesa(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.fines_by_vesa(_tables(spark, path))
+
+
 def moved_report_dates(spark: SparkSession, path: str) -> DataFrame:
     return analytics.moved_report_dates(_tables(spark, path))
 

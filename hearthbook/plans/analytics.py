@@ -25,6 +25,7 @@ from hearthbook.operators.versions import latest_value_per_element
 from hearthbook.plans.reports import households, savings_by_year
 from hearthbook.schemas import (
     ATTENDED,
+    FINE,
     LEVEL_NAMES,
     LOAN,
     LOAN_PURPOSE,
@@ -542,6 +543,88 @@ def vesa_meeting_attendance(tables: CaseTables) -> DataFrame:
     return grouped.withColumn("attendance_rate", F.col("attended") / F.col("answers"))
 
 
+def loan_repayment_by_vesa(tables: CaseTables) -> DataFrame:
+    """Per savings group and year: loans given, repayments received and their ratio.
+
+    Loans are parsed strictly (a malformed loan fails the job); repayment entries
+    that are not numbers are skipped and counted in bad_repayments.  Amounts follow
+    the report rules: positive values only, joined through the household dimension.
+    """
+    values = tables.trackedentitydatavalue.where(
+        F.col("dataelementid").isin(LOAN, LOAN_REPAID) & F.col("lastupdated").isNotNull()
+    )
+    is_loan = F.col("dataelementid") == F.lit(LOAN)
+    is_repaid = F.col("dataelementid") == F.lit(LOAN_REPAID)
+    parsed = values.select(
+        "programstageinstanceid",
+        "dataelementid",
+        F.year("lastupdated").cast("int").alias("year"),
+        F.coalesce(
+            parse_amount("value", is_loan, strict=True), parse_amount("value", is_repaid, strict=False)
+        ).alias("amount"),
+        (is_repaid & F.col("value").isNotNull() & ~is_decimal_text("value")).alias("bad"),
+    )
+    linked = link_to_households(parsed, tables.programstageinstance, tables.programinstance)
+    per_household = linked.groupBy("trackedentityinstanceid", "year").agg(
+        F.sum(F.when(is_loan & (F.col("amount") > 0), F.col("amount"))).alias("b"),
+        F.sum(F.when(is_repaid & (F.col("amount") > 0), F.col("amount"))).alias("r"),
+        F.count_if("bad").alias("bad"),
+        F.max((is_loan & (F.col("amount") > 0)).cast("int")).alias("borrower"),
+    )
+    grouped = (
+        per_household.join(households(tables), "trackedentityinstanceid")
+        .groupBy("year", *LEVEL_NAMES)
+        .agg(
+            F.sum("b").alias("b"),
+            F.sum("r").alias("r"),
+            F.sum("bad").cast("long").alias("bad_repayments"),
+            F.count_distinct(F.when(F.col("borrower") == 1, F.col("trackedentityinstanceid"))).alias("borrowers"),
+        )
+    )
+    return grouped.select(
+        "year",
+        *LEVEL_NAMES,
+        F.col("b").cast("double").alias("borrowed"),
+        F.col("r").cast("double").alias("repaid"),
+        (F.col("r") / F.col("b")).cast("double").alias("repayment_ratio"),
+        "borrowers",
+        "bad_repayments",
+    )
+
+
+def fines_by_vesa(tables: CaseTables) -> DataFrame:
+    """Monthly fines collected per savings group, with the entries that are not numbers.
+
+    Fine amounts are often typed with separators or units ('5,000', '50 birr'); those
+    entries are not guessed at but counted in unreadable, so the total is a lower
+    bound that shows how much data entry needs fixing.
+    """
+    values = tables.trackedentitydatavalue.where(
+        (F.col("dataelementid") == F.lit(FINE)) & F.col("lastupdated").isNotNull()
+    )
+    parsed = values.select(
+        "programstageinstanceid",
+        month_start("lastupdated").alias("month"),
+        parse_amount("value", strict=False).alias("amount"),
+        (F.col("value").isNotNull() & ~is_decimal_text("value")).alias("unreadable"),
+    )
+    linked = link_to_households(parsed, tables.programstageinstance, tables.programinstance)
+    per_household = linked.groupBy("trackedentityinstanceid", "month").agg(
+        F.sum(F.when(F.col("amount") > 0, F.col("amount"))).alias("amount"),
+        F.count_if(F.col("amount") > 0).alias("fines"),
+        F.count_if("unreadable").alias("unreadable"),
+    )
+    return (
+        per_household.join(households(tables), "trackedentityinstanceid")
+        .groupBy("month", *LEVEL_NAMES)
+        .agg(
+            F.sum("amount").cast("double").alias("fine_amount"),
+            F.sum("fines").cast("long").alias("fines"),
+            F.sum("unreadable").cast("long").alias("unreadable"),
+        )
+    )
+
+
 def closed_unit_activity(tables: CaseTables) -> DataFrame:
     """Savings and loans recorded for households of a unit after the unit closed."""
     facts = positive_value_facts(
