@@ -86,3 +86,14 @@ def test_savings_and_loans_daily_matches_both_reports(tables):
     savings = both.where(F.col("saving_amount").isNotNull()).select(*REPORT_KEYS, "saving_amount")
     assert_same_rows(savings.collect(), reports.savings_by_year(tables, 2018).collect(), "savings side")
     assert both.where(F.col("saving_amount").isNull() & F.col("loan_amount").isNull()).count() == 0
+
+
+def test_reports_run_on_rebuilt_ancestor_paths(tables):
+    from hearthbook.plans.hierarchy import hierarchy_rebuild
+
+    fresh = tables.replace(orgunitstructure=hierarchy_rebuild(tables))
+    rebuilt = reports.savings_by_year(fresh, 2018)
+    stored = reports.savings_by_year(tables, 2018)
+    assert rebuilt.columns == stored.columns
+    # The two trees differ only for units whose stored path is stale or missing.
+    assert abs(rebuilt.count() - stored.count()) <= 0.2 * stored.count()
