@@ -121,15 +121,18 @@ def household_dimension(spark: SparkSession, path: str, out: str | None = None)
 
 
 def unit_paths(spark: SparkSession, path: str) -> DataFrame:
+    """Each stored ancestor row with the names of place levels 2 to 6."""
     t = _tables(spark, path)
     return places.unit_paths(t.orgunitstructure, t.organisationunit)
 
 
 def saving_detail_rows(spark: SparkSession, path: str, year: int = 2018) -> DataFrame:
+    """The unsummed value rows behind the yearly savings report, text as stored."""
     return reports.saving_detail_rows(_tables(spark, path), year)
 
 
 def positive_value_facts(spark: SparkSession, path: str, element_id: int = SAVING, year: int = 2018) -> DataFrame:
+    """Positive amounts of one element in a year with event, enrolment and household ids."""
     t = _tables(spark, path)
     return fact_ops.positive_value_facts(
         t.trackedentitydatavalue, t.programstageinstance, t.programinstance, element_id, Year(year)
@@ -137,6 +140,7 @@ def positive_value_facts(spark: SparkSession, path: str, element_id: int = SAVIN
 
 
 def savings_and_loans_daily(spark: SparkSession, path: str, year: int = 2018) -> DataFrame:
+    """Daily savings and daily loans per report key side by side for one year."""
     return reports.savings_and_loans_daily(_tables(spark, path), year)
 
 
@@ -274,16 +278,19 @@ def timestamp_texts(spark: SparkSession, path: str, year: int = 2018) -> DataFra
 
 
 def row_ordinal(spark: SparkSession, path: str, year: int = 2018) -> DataFrame:
+    """Yearly savings rows numbered by their place in the default order."""
     return views.row_ordinal(reports.savings_by_year(_tables(spark, path), year))
 
 
 def sort_default(spark: SparkSession, path: str, year: int = 2018) -> DataFrame:
+    """Yearly loan rows with their position in the default order."""
     return views.sort_default(reports.loans_by_year(_tables(spark, path), year))
 
 
 def sort_view(
     spark: SparkSession, path: str, year: int = 2018, sort: Sequence[tuple[str, bool]] = (("saving_amount", False),)
 ) -> DataFrame:
+    """Yearly savings rows with their position under a user sort (ties in default order)."""
     return views.sort_view(reports.savings_by_year(_tables(spark, path), year), sort)
 
 
@@ -295,18 +302,22 @@ def page_view(
     size: int = 10,
     sort: Sequence[tuple[str, bool]] = (),
 ) -> DataFrame:
+    """One page of the sorted yearly savings view, each row with its position."""
     return views.page_view(reports.savings_by_year(_tables(spark, path), year), number, size, sort)
 
 
 def plain_number_text(spark: SparkSession, path: str, year: int = 2018) -> DataFrame:
+    """Yearly loan amounts as plain fixed-point text."""
     return views.plain_number_text(reports.loans_by_year(_tables(spark, path), year), "loan_amount")
 
 
 def caption_savings_year(spark: SparkSession, path: str, year: int = 2018, view: View | None = None) -> DataFrame:
+    """Count line of the yearly savings view: '<n> Households saved'."""
     return views.caption_of(reports.savings_by_year(_tables(spark, path), year), "saving_amount", view)
 
 
 def caption_loans_year(spark: SparkSession, path: str, year: int = 2018, view: View | None = None) -> DataFrame:
+    """Count line of the yearly loans view: '<n> Households obtained loans'."""
     return views.caption_of(reports.loans_by_year(_tables(spark, path), year), "loan_amount", view)
 
 
@@ -318,6 +329,7 @@ def caption_savings_period(
     closed: str = "both",
     view: View | None = None,
 ) -> DataFrame:
+    """Count line of the date-range savings view."""
     report = reports.savings_by_period(_tables(spark, path), start, end, closed)
     return views.caption_of(report, "saving_amount", view)
 
@@ -330,6 +342,7 @@ def caption_loans_period(
     closed: str = "both",
     view: View | None = None,
 ) -> DataFrame:
+    """Count line of the date-range loans view."""
     report = reports.loans_by_period(_tables(spark, path), start, end, closed)
     return views.caption_of(report, "loan_amount", view)
 
@@ -343,6 +356,7 @@ def _export(spark: SparkSession, report: DataFrame, amount: str, job: str, view,
 def export_savings_year(
     spark: SparkSession, path: str, year: int = 2018, view: View | None = None, out: str | None = None
 ) -> DataFrame:
+    """Write the yearly savings view as CSV (row numbers from the unfiltered report)."""
     report = reports.savings_by_year(_tables(spark, path), year)
     return _export(spark, report, "saving_amount", "export_savings_year", view, out)
 
@@ -350,6 +364,7 @@ def export_savings_year(
 def export_loans_year(
     spark: SparkSession, path: str, year: int = 2018, view: View | None = None, out: str | None = None
 ) -> DataFrame:
+    """Write the yearly loans view as CSV (row numbers from the unfiltered report)."""
     report = reports.loans_by_year(_tables(spark, path), year)
     return _export(spark, report, "loan_amount", "export_loans_year", view, out)
 
@@ -363,6 +378,7 @@ def export_savings_period(
     view: View | None = None,
     out: str | None = None,
 ) -> DataFrame:
+    """Write the date-range savings view as CSV."""
     report = reports.savings_by_period(_tables(spark, path), start, end, closed)
     return _export(spark, report, "saving_amount", "export_savings_period", view, out)
 
@@ -376,6 +392,7 @@ def export_loans_period(
     view: View | None = None,
     out: str | None = None,
 ) -> DataFrame:
+    """Write the date-range loans view as CSV."""
     report = reports.loans_by_period(_tables(spark, path), start, end, closed)
     return _export(spark, report, "loan_amount", "export_loans_period", view, out)
 
@@ -436,114 +453,141 @@ def view_count(spark: SparkSession, path: str, year: int = 2018, view: View = DE
 
 
 def active_households_per_month(spark: SparkSession, path: str) -> DataFrame:
+    """Distinct saving households per month and region."""
     return analytics.active_households_per_month(_tables(spark, path))
 
 
 def approx_distinct_households_by_region(spark: SparkSession, path: str, year: int = 2018) -> DataFrame:
+    """HyperLogLog estimate of distinct PSNP numbers that saved, per region."""
     return analytics.approx_distinct_households_by_region(_tables(spark, path), year)
 
 
 def approx_saving_quantiles_by_region(spark: SparkSession, path: str, year: int = 2018) -> DataFrame:
+    """Approximate median and 90th percentile of daily household savings per region."""
     return analytics.approx_saving_quantiles_by_region(_tables(spark, path), year)
 
 
 def closed_unit_activity(spark: SparkSession, path: str) -> DataFrame:
+    """Savings and loans recorded for households of units after the units closed."""
     return analytics.closed_unit_activity(_tables(spark, path))
 
 
 def dormant_households(
     spark: SparkSession, path: str, as_of: dt.date = dt.date(2021, 12, 31), window_days: int = 90
 ) -> DataFrame:
+    """Households that saved before a date but not in the window just before it."""
     return analytics.dormant_households(_tables(spark, path), as_of, window_days)
 
 
 def household_cumulative_savings(spark: SparkSession, path: str) -> DataFrame:
+    """Daily savings and running balance per household."""
     return analytics.household_cumulative_savings(_tables(spark, path))
 
 
 def household_loan_balance(spark: SparkSession, path: str, as_of: dt.date = dt.date(2021, 12, 31)) -> DataFrame:
+    """Borrowed, repaid and outstanding loan balance per household up to a date."""
     return analytics.household_loan_balance(_tables(spark, path), as_of)
 
 
 def household_saving_span(spark: SparkSession, path: str) -> DataFrame:
+    """First and last saving day, saving days and lifetime total per household."""
     return analytics.household_saving_span(_tables(spark, path))
 
 
 def loan_to_saving_ratio_by_vesa(spark: SparkSession, path: str) -> DataFrame:
+    """Per group and year: loans, savings and loans over savings."""
     return analytics.loan_to_saving_ratio_by_vesa(_tables(spark, path))
 
 
 def monthly_savings_by_vesa(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly savings and saving households per savings group."""
     return analytics.monthly_savings_by_vesa(_tables(spark, path))
 
 
 def region_share_of_savings(spark: SparkSession, path: str, year: int = 2018) -> DataFrame:
+    """Each region's savings in a year and its share of the total."""
     return analytics.region_share_of_savings(_tables(spark, path), year)
 
 
 def saving_amount_histogram(spark: SparkSession, path: str, year: int = 2018) -> DataFrame:
+    """Report rows and totals per fixed saving-amount band."""
     return analytics.saving_amount_histogram(_tables(spark, path), year)
 
 
 def saving_outliers_by_vesa(spark: SparkSession, path: str, year: int = 2018) -> DataFrame:
+    """Daily savings far above the group's median (median + 5 MAD)."""
     return analytics.saving_outliers_by_vesa(_tables(spark, path), year)
 
 
 def savings_rollup_hierarchy(spark: SparkSession, path: str, year: int = 2018) -> DataFrame:
+    """Yearly savings totalled at every level of the place tree."""
     return analytics.savings_rollup_hierarchy(_tables(spark, path), year)
 
 
 def savings_streaks(spark: SparkSession, path: str) -> DataFrame:
+    """Longest run of consecutive saving months per household."""
     return analytics.savings_streaks(_tables(spark, path))
 
 
 def region_saving_trend_forecast(
     spark: SparkSession, path: str, last_month: dt.date = dt.date(2021, 12, 1), horizon: int = 3
 ) -> DataFrame:
+    """Least-squares trend of monthly savings per region, projected ahead."""
     return analytics.region_saving_trend_forecast(_tables(spark, path), last_month, horizon)
 
 
 def loan_purpose_mix(spark: SparkSession, path: str) -> DataFrame:
+    """Loan count and amount per year, region and stated purpose."""
     return analytics.loan_purpose_mix(_tables(spark, path))
 
 
 def loan_repayment_by_vesa(spark: SparkSession, path: str) -> DataFrame:
+    """Per group and year: loans, repayments, repayment ratio and borrowers."""
     return analytics.loan_repayment_by_vesa(_tables(spark, path))
 
 
 def fines_by_vesa(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly fines per savings group, with unreadable fine entries counted."""
     return analytics.fines_by_vesa(_tables(spark, path))
 
 
 def moved_report_dates(spark: SparkSession, path: str) -> DataFrame:
+    """How corrections move savings to later report dates and years."""
     return analytics.moved_report_dates(_tables(spark, path))
 
 
 def yearly_totals_by_region(spark: SparkSession, path: str) -> DataFrame:
+    """Cross-table of total savings per region, one column per year."""
     return analytics.yearly_totals_by_region(_tables(spark, path))
 
 
 def top_saving_households_per_region(spark: SparkSession, path: str, year: int = 2018, k: int = 10) -> DataFrame:
+    """The k households that saved most in a year within each region."""
     return analytics.top_saving_households_per_region(_tables(spark, path), year, k)
 
 
 def year_over_year_vesa_growth(spark: SparkSession, path: str) -> DataFrame:
+    """Each group's yearly savings against the previous year."""
     return analytics.year_over_year_vesa_growth(_tables(spark, path))
 
 
 def stratified_household_sample(spark: SparkSession, path: str, fraction: float = 0.1, seed: int = 17) -> DataFrame:
+    """The same share of placed households drawn from every region."""
     return analytics.stratified_household_sample(_tables(spark, path), fraction, seed)
 
 
 def vesa_saving_clusters(spark: SparkSession, path: str, k: int = 4) -> DataFrame:
+    """Savings groups clustered by saving and lending behaviour (k-means)."""
     return analytics.vesa_saving_clusters(_tables(spark, path), k)
 
 
 def vesa_meeting_attendance(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly meeting attendance rate per savings group."""
     return analytics.vesa_meeting_attendance(_tables(spark, path))
 
 
 def timestamp_text_prefix_count(spark: SparkSession, path: str, prefix: str = "2018") -> DataFrame:
+    """Value rows per element whose last-update text starts with a prefix."""
     return analytics.timestamp_text_prefix_count(_tables(spark, path), prefix)
 
 
@@ -553,54 +597,67 @@ def timestamp_text_prefix_count(spark: SparkSession, path: str, prefix: str = "2
 
 
 def conflicting_value_versions(spark: SparkSession, path: str) -> DataFrame:
+    """Event measurements stored in several differing versions, with the latest."""
     return quality.conflicting_value_versions(_tables(spark, path))
 
 
 def correction_history(spark: SparkSession, path: str) -> DataFrame:
+    """Edits and deletions per event measurement from the change log."""
     return quality.correction_history(_tables(spark, path))
 
 
 def data_element_profile(spark: SparkSession, path: str) -> DataFrame:
+    """Per data element: rows, missing and unreadable values, events and time range."""
     return quality.data_element_profile(_tables(spark, path))
 
 
 def duplicate_psnp_numbers(spark: SparkSession, path: str) -> DataFrame:
+    """Cleaned PSNP numbers held by two or more households."""
     return quality.duplicate_psnp_numbers(_tables(spark, path))
 
 
 def enrolment_status_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Enrolments and households per region, programme and status."""
     return quality.enrolment_status_summary(_tables(spark, path))
 
 
 def event_completeness(spark: SparkSession, path: str) -> DataFrame:
+    """Events per meeting year and status, with and without values."""
     return quality.event_completeness(_tables(spark, path))
 
 
 def event_value_pivot(spark: SparkSession, path: str) -> DataFrame:
+    """One wide row per event with the latest text of each element."""
     return quality.event_value_pivot(_tables(spark, path))
 
 
 def households_without_psnp(spark: SparkSession, path: str) -> DataFrame:
+    """Households with no usable PSNP number, and why."""
     return quality.households_without_psnp(_tables(spark, path))
 
 
 def unplaced_households(spark: SparkSession, path: str) -> DataFrame:
+    """Households with no complete group-level path, and why."""
     return quality.unplaced_households(_tables(spark, path))
 
 
 def late_values(spark: SparkSession, path: str, lag_days: int = 30) -> DataFrame:
+    """Value rows entered long after their meeting."""
     return quality.late_values(_tables(spark, path), lag_days)
 
 
 def orphan_values(spark: SparkSession, path: str) -> DataFrame:
+    """Value keys whose chain to a household is broken, and where."""
     return quality.orphan_values(_tables(spark, path))
 
 
 def repeated_value_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Value rows stored more than once exactly, with their copy counts."""
     return quality.repeated_value_rows(_tables(spark, path))
 
 
 def storedby_activity(spark: SparkSession, path: str) -> DataFrame:
+    """Values and events entered per user account and day."""
     return quality.storedby_activity(_tables(spark, path))
 
 
@@ -636,10 +693,12 @@ def hierarchy_rebuild(spark: SparkSession, path: str, out: str | None = None) ->
 
 
 def hierarchy_consistency(spark: SparkSession, path: str) -> DataFrame:
+    """Units whose stored ancestor row is missing, extra or different."""
     return hierarchy.hierarchy_consistency(_tables(spark, path))
 
 
 def households_per_unit_all_levels(spark: SparkSession, path: str) -> DataFrame:
+    """Households registered at each unit and in its whole subtree."""
     return hierarchy.households_per_unit_all_levels(_tables(spark, path))
 
 
