@@ -24,6 +24,7 @@ from hearthbook.operators.facts import (
     daily_household_amounts,
     link_to_households,
     measure_values,
+    positive_value_facts,
 )
 from hearthbook.operators.places import household_dimension
 from hearthbook.schemas import LEVEL_NAMES, LOAN, PSNP_ATTRIBUTE, REPORT_KEYS, SAVING
@@ -137,18 +138,30 @@ def saving_detail_rows(tables: CaseTables, year: int = 2018) -> DataFrame:
 def savings_and_loans_daily(tables: CaseTables, year: int = 2018) -> DataFrame:
     """Daily savings and daily loans side by side for one year.
 
-    A full outer join on the report keys with null-safe equality, so a null
-    psnp_number matches null.  Both reports share one household dimension.
+    Both elements are read in one scan and summed in one grouping, each into its
+    own column (null where the keys have none of it), instead of two reports
+    joined back together.  Rows equal savings_by_year and loans_by_year matched on
+    the report keys, a null psnp_number matching null.
     """
-    dim = households(tables)
-    s = savings_by_year(tables, year, dimension=dim).alias("s")
-    lo = loans_by_year(tables, year, dimension=dim).alias("l")
-    cond = [F.col(f"s.{k}").eqNullSafe(F.col(f"l.{k}")) for k in REPORT_KEYS]
-    joined = s.join(lo, cond, "full_outer")
-    return joined.select(
-        *[F.coalesce(F.col(f"s.{k}"), F.col(f"l.{k}")).alias(k) for k in REPORT_KEYS],
-        F.col(f"s.{SAVING_AMOUNT}"),
-        F.col(f"l.{LOAN_AMOUNT}"),
+    facts = positive_value_facts(
+        tables.trackedentitydatavalue,
+        tables.programstageinstance,
+        tables.programinstance,
+        [SAVING, LOAN],
+        Year(year),
+        keep=("dataelementid",),
+    )
+    daily = facts.groupBy("trackedentityinstanceid", "report_date", "dataelementid").agg(
+        F.sum("amount").alias("amount")
+    )
+    element = F.col("dataelementid")
+    return (
+        daily.join(households(tables), "trackedentityinstanceid")
+        .groupBy(*REPORT_KEYS)
+        .agg(
+            F.sum(F.when(element == F.lit(SAVING), F.col("amount"))).cast("double").alias(SAVING_AMOUNT),
+            F.sum(F.when(element == F.lit(LOAN), F.col("amount"))).cast("double").alias(LOAN_AMOUNT),
+        )
     )
 
 
