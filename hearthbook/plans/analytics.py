@@ -23,6 +23,7 @@ from hearthbook.operators.places import household_regions
 from hearthbook.operators.topk import top_k_per_group
 from hearthbook.operators.versions import latest_value_per_element
 from hearthbook.plans.reports import households, savings_by_year
+from hearthbook.session import checkpoint_dir
 from hearthbook.schemas import (
     ATTENDED,
     FINE,
@@ -484,6 +485,10 @@ def vesa_saving_clusters(tables: CaseTables, k: int = 4, seed: int = 7) -> DataF
         (F.sum(lo) / F.greatest(F.sum(s), F.lit(1e-9))).alias("loan_to_saving"),
     )
     names = ["mean_monthly_saving", "mean_monthly_loan", "saving_month_share", "loan_to_saving"]
+    # One small row per group; stored once so the scaler and the k-means passes do
+    # not each recompute the whole fact pipeline.
+    checkpoint_dir(tables.trackedentitydatavalue.sparkSession)
+    features = features.checkpoint(eager=True)
     vec = VectorAssembler(inputCols=names, outputCol="_raw").transform(features)
     scaled = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(vec).transform(vec)
     model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="cluster").fit(scaled)
