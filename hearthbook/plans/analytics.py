@@ -320,7 +320,9 @@ def saving_outliers_by_vesa(tables: CaseTables, year: int = 2018, threshold: flo
     Medians are exact (mean of the two middle values for an even count) and are
     found by a distributed sort, so a very large group needs no single big buffer.
     """
-    report = savings_by_year(tables, year)
+    # The report feeds four steps; it is stored once instead of recomputed by each.
+    checkpoint_dir(tables.trackedentitydatavalue.sparkSession)
+    report = savings_by_year(tables, year).checkpoint(eager=True)
     places = list(LEVEL_NAMES)
     with_median = report.join(group_medians(report, places, "saving_amount", "group_median"), places)
     deviations = with_median.withColumn("_dev", F.abs(F.col("saving_amount") - F.col("group_median")))
@@ -349,9 +351,18 @@ def savings_rollup_hierarchy(tables: CaseTables, year: int = 2018) -> DataFrame:
     )
     # grouping_id sets one bit per rolled-up column, so the level is 1 + kept columns.
     levels = levels.withColumn("level", (F.lit(1 + len(LEVEL_NAMES)) - F.bit_count("_gid")).cast("int"))
-    total = report.agg(
-        F.sum("saving_amount").alias("saving_amount"), F.count(F.lit(1)).alias("report_rows")
-    ).select(F.lit(1).alias("level"), *[F.lit(None).cast("string").alias(c) for c in LEVEL_NAMES], "saving_amount", "report_rows")
+    # The grand total is summed from the region rows (one per region), so the report
+    # is not scanned twice, and a global aggregate yields the row even when empty.
+    regions = levels.where(F.col("level") == 2)
+    total = regions.agg(
+        F.sum("saving_amount").alias("saving_amount"),
+        F.coalesce(F.sum("report_rows"), F.lit(0)).cast("long").alias("report_rows"),
+    ).select(
+        F.lit(1).alias("level"),
+        *[F.lit(None).cast("string").alias(c) for c in LEVEL_NAMES],
+        "saving_amount",
+        "report_rows",
+    )
     return levels.select("level", *LEVEL_NAMES, "saving_amount", "report_rows").unionByName(total)
 
 

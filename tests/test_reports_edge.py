@@ -161,3 +161,12 @@ def test_view_filters_are_literal_and_inclusive(spark):
     assert count(View(search="2018-01-0 r")) == 3
     assert count(View(search="a-1 20")) == 1
     assert count(View(search="   ")) == 3
+
+
+def test_rollup_of_an_empty_year_is_one_total_row(tables):
+    from hearthbook.plans import analytics
+
+    rows = [tuple(r) for r in analytics.savings_rollup_hierarchy(tables, 2017).collect()]
+    assert rows == [(1, None, None, None, None, None, None, 0)]
+    full = {r["level"]: r for r in analytics.savings_rollup_hierarchy(tables, 2018).collect() if r["level"] in (1, 6)}
+    assert full[1]["report_rows"] == 5 and abs(full[1]["saving_amount"] - 1034.4) < 1e-9
