@@ -144,3 +144,51 @@ def test_stream_runs_with_the_recommended_settings(spark, tables, sf001, scratch
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+class _RecordingReader:
+    """Stands in for Spark's JDBC reader: records options, serves snapshot rows."""
+
+    calls: list = []
+
+    def __init__(self, spark, folder):
+        self.spark, self.folder, self.opts = spark, folder, {}
+
+    def option(self, key, value):
+        self.opts[key] = value
+        return self
+
+    def load(self):
+        _RecordingReader.calls.append(dict(self.opts))
+        if "query" in self.opts:
+            table = self.opts["query"].split(" FROM ")[-1]
+            df = self.spark.read.parquet(os.path.join(self.folder, f"{table}.parquet"))
+            column = self.opts["query"].split("MIN(")[1].split(")")[0]
+            return df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"))
+        table = self.opts["dbtable"]
+        df = self.spark.read.parquet(os.path.join(self.folder, f"{table}.parquet"))
+        # Databases often return upper-case names; the reader maps them back.
+        return df.select(*[F.col(c).alias(c.upper()) for c in df.columns])
+
+
+def test_jdbc_tables_are_read_in_id_ranges(spark, sf001, monkeypatch):
+    from hearthbook.sources import jdbc
+
+    monkeypatch.setattr(jdbc, "_reader", lambda s, src: _RecordingReader(s, sf001))
+    _RecordingReader.calls = []
+    source = JdbcSource(url="jdbc:example:cases", partitions=12)
+    events = jdbc.read_table_jdbc(spark, source, "programstageinstance")
+    ranged = [c for c in _RecordingReader.calls if "dbtable" in c][0]
+    ids = spark.read.parquet(os.path.join(sf001, "programstageinstance.parquet")).agg(
+        F.min("programstageinstanceid"), F.max("programstageinstanceid")
+    ).first()
+    assert ranged["partitionColumn"] == "programstageinstanceid"
+    assert ranged["lowerBound"] == str(ids[0]) and ranged["upperBound"] == str(ids[1] + 1)
+    assert ranged["numPartitions"] == "12"
+    assert events.columns == [f.name for f in jdbc.CASE_TABLES["programstageinstance"].fields]
+    tables = jdbc.read_case_tables_jdbc(spark, source)
+    assert_same_rows(
+        reports.savings_by_year(tables, 2018).collect(),
+        reports.savings_by_year(read_case_tables(spark, sf001), 2018).collect(),
+        "database tables",
+    )
