@@ -25,7 +25,8 @@ def ancestor_paths(units: DataFrame, max_depth: int = 64) -> DataFrame:
     Only units whose parent chain ends at a root (null parentid) are returned; units
     on a cycle or below a missing parent are never reached from a root and so are
     left out.  Each step's frontier is checkpointed to cut the growing lineage.
-    ``max_depth`` stops a runaway walk; the tree is far shallower in practice.
+    ``max_depth`` bounds the walk: a deeper tree is an error rather than a silently
+    cut result.
     """
     checkpoint_dir(units.sparkSession)
     links = units.select("organisationunitid", "parentid")
@@ -33,7 +34,9 @@ def ancestor_paths(units: DataFrame, max_depth: int = 64) -> DataFrame:
         "organisationunitid", F.array(F.col("organisationunitid")).alias("path")
     ).checkpoint(eager=True)
     levels = [frontier]
-    for _ in range(max_depth):
+    for _ in range(max_depth + 1):
+        if len(levels) > max_depth:
+            raise ValueError(f"the place tree is deeper than {max_depth} levels")
         children = (
             links.where(F.col("parentid").isNotNull())
             .join(frontier.withColumnRenamed("organisationunitid", "parentid"), "parentid")

@@ -125,3 +125,13 @@ def test_group_medians_match_brute_force(spark):
     got = {r["g"]: r["median"] for r in group_medians(df, ["g"], "v").collect()}
     want = {g: median([v for k, v in rows if k == g]) for g in {k for k, _ in rows}}
     assert got == want
+
+
+def test_rebuild_refuses_a_tree_deeper_than_its_bound(spark):
+    import pytest
+
+    links = [(1, None, 1)] + [(k, k - 1, k) for k in range(2, 6)]
+    tables = CaseTables.of(organisationunit=_units(spark, links))
+    assert hierarchy.ancestor_paths(tables.organisationunit, max_depth=5).count() == 5
+    with pytest.raises(ValueError, match="deeper"):
+        hierarchy.ancestor_paths(tables.organisationunit, max_depth=3)
