@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from hearthbook.operators.ordering import number_rows
 
 
-def group_medians(df: DataFrame, group: Sequence[str], value: str, name: str = "median") -> DataFrame:
+def group_medians(
+    df: DataFrame, group: Sequence[str], value: str, name: str = "median", tie_break: Sequence[str] = ()
+) -> DataFrame:
     """Exact median of ``value`` per group: the middle value, or the mean of the two
     middle values for an even count.  Null values are ignored.
 
@@ -19,9 +21,13 @@ def group_medians(df: DataFrame, group: Sequence[str], value: str, name: str = "
     which are picked out and averaged.  No task ever holds more than its share of
     the sorted rows, however large one group is.  Groups are matched null-safely,
     since the pick-out joins on position rather than on the group columns.
+    ``tie_break`` columns that make the order total let the sort split even a group
+    whose rows all hold the same value.
     """
-    keyed = df.select(*group, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    numbered = number_rows(keyed, [*[F.col(g).asc_nulls_last() for g in group], F.col("_v").asc()], "_pos")
+    extra = [c for c in tie_break if c not in group and c != value]
+    keyed = df.select(*group, *extra, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    order = [*[F.col(g).asc_nulls_last() for g in group], F.col("_v").asc(), *[F.col(c).asc_nulls_last() for c in extra]]
+    numbered = number_rows(keyed, order, "_pos")
     spans = numbered.groupBy(*group).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     lower = (F.col("_first") + F.floor((F.col("_n") - 1) / 2)).cast("long")
     upper = (F.col("_first") + F.floor(F.col("_n") / 2)).cast("long")

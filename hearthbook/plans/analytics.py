@@ -324,9 +324,10 @@ def saving_outliers_by_vesa(tables: CaseTables, year: int = 2018, threshold: flo
     checkpoint_dir(tables.trackedentitydatavalue.sparkSession)
     report = savings_by_year(tables, year).checkpoint(eager=True)
     places = list(LEVEL_NAMES)
-    with_median = report.join(group_medians(report, places, "saving_amount", "group_median"), places)
+    medians = group_medians(report, places, "saving_amount", "group_median", tie_break=REPORT_KEYS)
+    with_median = report.join(medians, places)
     deviations = with_median.withColumn("_dev", F.abs(F.col("saving_amount") - F.col("group_median")))
-    mads = group_medians(deviations, places, "_dev", "group_mad")
+    mads = group_medians(deviations, places, "_dev", "group_mad", tie_break=REPORT_KEYS)
     return (
         with_median.join(mads, places)
         .where(
