@@ -1,0 +1 @@
+"""Column functions for amounts, periods and text."""

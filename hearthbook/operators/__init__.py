@@ -1,0 +1 @@
+"""DataFrame operators the jobs are built from."""

@@ -1,0 +1 @@
+"""Jobs as DataFrame plans: reports, views, analytics, data quality, place tree."""

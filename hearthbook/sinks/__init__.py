@@ -1,0 +1 @@
+"""Where results go: exports, stored tables, snapshots, refreshed reports, layouts."""

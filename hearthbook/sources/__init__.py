@@ -1,0 +1 @@
+"""Where the case tables come from: snapshot files or a relational database."""
