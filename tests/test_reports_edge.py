@@ -170,3 +170,12 @@ def test_rollup_of_an_empty_year_is_one_total_row(tables):
     assert rows == [(1, None, None, None, None, None, None, 0)]
     full = {r["level"]: r for r in analytics.savings_rollup_hierarchy(tables, 2018).collect() if r["level"] in (1, 6)}
     assert full[1]["report_rows"] == 5 and abs(full[1]["saving_amount"] - 1034.4) < 1e-9
+
+
+def test_malformed_amount_fails_even_without_an_event(spark):
+    # Made-up broken row: its event is not in the extract.
+    orphan = edge_tables(spark, [(999, 2677, "12 birr", "2018-05-01 08:00:00")])
+    with pytest.raises(Exception, match="not a decimal number"):
+        reports.savings_by_year(orphan, 2018).collect()
+    # Outside the year it is never read.
+    assert reports.savings_by_year(orphan, 2019).count() == 1
