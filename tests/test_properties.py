@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,3 +99,33 @@ def test_reports_run_on_rebuilt_ancestor_paths(tables):
     assert rebuilt.columns == stored.columns
     # The two trees differ only for units whose stored path is stale or missing.
     assert abs(rebuilt.count() - stored.count()) <= 0.2 * stored.count()
+
+
+def test_shuffle_joins_with_skew_splitting_give_the_same_report(spark, tables):
+    """Without broadcasts and with skew splitting forced on, the rows do not change."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    expected = reports.savings_by_year(tables, 2018).collect()
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        shuffled = reports.savings_by_year(tables, 2018)
+        got = shuffled.collect()
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            shuffled.explain()
+        plan = out.getvalue()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "BroadcastHashJoin" not in plan
+    assert_same_rows(got, expected, "shuffle joins")
