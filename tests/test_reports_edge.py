@@ -179,3 +179,16 @@ def test_malformed_amount_fails_even_without_an_event(spark):
         reports.savings_by_year(orphan, 2018).collect()
     # Outside the year it is never read.
     assert reports.savings_by_year(orphan, 2019).count() == 1
+
+
+def test_sort_puts_nulls_last_in_both_directions(tables):
+    report = reports.savings_by_year(tables, 2018)
+    for ascending in (True, False):
+        rows = views.sort_view(report, [("psnp_number", ascending)]).orderBy("position").collect()
+        assert rows[-1]["psnp_number"] is None
+        known = [r["psnp_number"] for r in rows if r["psnp_number"] is not None]
+        assert known == sorted(known, reverse=not ascending)
+    # Ties on the chosen column keep the default order (date first).
+    rows = views.sort_view(report, [("vesa", True)]).orderBy("position").collect()
+    alpha = [r["report_date"] for r in rows if r["vesa"] == "Alpha"]
+    assert alpha == sorted(alpha)
