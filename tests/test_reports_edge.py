@@ -192,3 +192,18 @@ def test_sort_puts_nulls_last_in_both_directions(tables):
     rows = views.sort_view(report, [("vesa", True)]).orderBy("position").collect()
     alpha = [r["report_date"] for r in rows if r["vesa"] == "Alpha"]
     assert alpha == sorted(alpha)
+
+
+def test_loan_balance_counts_bad_repayments_and_fails_on_bad_loans(spark):
+    import datetime as _dt
+
+    from hearthbook.plans import analytics
+
+    # Made-up repayment rows, one of them typed with a unit.
+    extra = [(101, 2674, "400", "2018-04-01 09:00:00"), (102, 2674, "50 birr", "2018-04-02 09:00:00")]
+    rows = analytics.household_loan_balance(edge_tables(spark, extra), _dt.date(2021, 12, 31)).collect()
+    one = [r for r in rows if r["trackedentityinstanceid"] == 1][0]
+    assert (one["borrowed"], one["repaid"], one["balance"], one["bad_repayments"]) == (1e10, 400.0, 1e10 - 400, 1)
+    bad = edge_tables(spark, [(101, 2673, "ten", "2018-04-01 09:00:00")])
+    with pytest.raises(Exception, match="not a decimal number"):
+        analytics.household_loan_balance(bad).collect()
