@@ -207,3 +207,14 @@ def test_loan_balance_counts_bad_repayments_and_fails_on_bad_loans(spark):
     bad = edge_tables(spark, [(101, 2673, "ten", "2018-04-01 09:00:00")])
     with pytest.raises(Exception, match="not a decimal number"):
         analytics.household_loan_balance(bad).collect()
+
+
+def test_saving_streaks_run_across_the_new_year(spark):
+    from hearthbook.plans import analytics
+
+    extra = [(103, 2677, "5", "2018-12-05 09:00:00"), (105, 2677, "3", "2019-02-10 09:00:00")]
+    rows = {r["trackedentityinstanceid"]: r for r in analytics.savings_streaks(edge_tables(spark, extra)).collect()}
+    one = rows[1]
+    assert (one["months_active"], one["longest_streak"], one["streak_start"]) == (4, 3, dt.date(2018, 12, 1))
+    # Household 2 saved in one month only.
+    assert (rows[2]["months_active"], rows[2]["longest_streak"]) == (1, 1)
