@@ -218,3 +218,25 @@ def test_saving_streaks_run_across_the_new_year(spark):
     assert (one["months_active"], one["longest_streak"], one["streak_start"]) == (4, 3, dt.date(2018, 12, 1))
     # Household 2 saved in one month only.
     assert (rows[2]["months_active"], rows[2]["longest_streak"]) == (1, 1)
+
+
+def test_dropped_households_are_listed_with_reasons(tables):
+    from hearthbook.plans import quality
+
+    missing = {r["trackedentityinstanceid"]: r["reason"] for r in quality.households_without_psnp(tables).collect()}
+    assert missing == {5: "missing", 6: "blank"}
+    unplaced = {r["trackedentityinstanceid"]: r["reason"] for r in quality.unplaced_households(tables).collect()}
+    assert unplaced == {4: "not_group_level"}
+
+
+def test_dormant_households_by_window(tables):
+    from hearthbook.plans import analytics
+
+    quiet = {
+        r["trackedentityinstanceid"]: (r["last_saving_date"], r["days_since"])
+        for r in analytics.dormant_households(tables, dt.date(2018, 12, 31), 30).collect()
+    }
+    # Household 3 saved on 2018-12-31, inside the window; 1 and 2 last saved in March.
+    assert 3 not in quiet
+    assert quiet[1] == (dt.date(2018, 3, 31), 275)
+    assert quiet[2] == (dt.date(2018, 3, 1), 305)
