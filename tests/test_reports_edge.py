@@ -240,3 +240,15 @@ def test_dormant_households_by_window(tables):
     assert 3 not in quiet
     assert quiet[1] == (dt.date(2018, 3, 31), 275)
     assert quiet[2] == (dt.date(2018, 3, 1), 305)
+
+
+def test_histogram_has_all_seven_bands(tables):
+    from hearthbook.plans import analytics
+
+    got = sorted(tuple(r) for r in analytics.saving_amount_histogram(tables, 2018).collect())
+    assert [(lo, hi, n) for lo, hi, n, _ in got] == [
+        (0.0, 10.0, 2), (10.0, 50.0, 2), (50.0, 100.0, 0), (100.0, 500.0, 0),
+        (500.0, 1000.0, 0), (1000.0, 5000.0, 1), (5000.0, None, 0),
+    ]
+    totals = {lo: t for lo, _, _, t in got}
+    assert abs(totals[0.0] - 2.4) < 1e-9 and totals[10.0] == 32.0 and totals[50.0] is None
