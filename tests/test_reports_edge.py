@@ -252,3 +252,18 @@ def test_histogram_has_all_seven_bands(tables):
     ]
     totals = {lo: t for lo, _, _, t in got}
     assert abs(totals[0.0] - 2.4) < 1e-9 and totals[10.0] == 32.0 and totals[50.0] is None
+
+
+def test_shares_levels_and_pages_past_the_end(tables):
+    from hearthbook.plans import analytics
+
+    shares = [tuple(r) for r in analytics.region_share_of_savings(tables, 2018).collect()]
+    assert len(shares) == 1 and shares[0][0] == "Reg" and shares[0][2] == 1.0
+    levels = {}
+    for r in analytics.savings_rollup_hierarchy(tables, 2018).collect():
+        levels.setdefault(r["level"], []).append(r)
+    assert {k: len(v) for k, v in levels.items()} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 2}
+    assert sorted(r["report_rows"] for r in levels[6]) == [1, 4]
+    report = reports.savings_by_year(tables, 2018)
+    assert views.page_view(report, 3, 2).count() == 1
+    assert views.page_view(report, 4, 2).count() == 0
