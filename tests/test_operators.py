@@ -135,3 +135,21 @@ def test_rebuild_refuses_a_tree_deeper_than_its_bound(spark):
     assert hierarchy.ancestor_paths(tables.organisationunit, max_depth=5).count() == 5
     with pytest.raises(ValueError, match="deeper"):
         hierarchy.ancestor_paths(tables.organisationunit, max_depth=3)
+
+
+def test_upsert_rewrites_only_the_touched_buckets(spark, scratch_dir):
+    import glob
+    import os
+
+    t = dt.datetime
+    ids = [5, 1_500_005, 2_500_005]
+    target = scratch_dir + "/latest"
+    upsert_latest_values(spark, _values(spark, [(e, 2677, "1", t(2020, 1, 1), t(2020, 1, 1)) for e in ids]), target)
+    before = {b: sorted(os.listdir(os.path.join(target, f"bucket={b}"))) for b in (0, 1, 2)}
+    upsert_latest_values(spark, _values(spark, [(5, 2677, "2", t(2020, 2, 1), t(2020, 2, 1))]), target)
+    after = {b: sorted(os.listdir(os.path.join(target, f"bucket={b}"))) for b in (0, 1, 2)}
+    assert after[1] == before[1] and after[2] == before[2]
+    assert after[0] != before[0]
+    values = {r["programstageinstanceid"]: r["value"] for r in spark.read.parquet(target).collect()}
+    assert values == {5: "2", 1_500_005: "1", 2_500_005: "1"}
+    assert glob.glob(os.path.join(target, "bucket=*"))
