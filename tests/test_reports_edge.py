@@ -267,3 +267,22 @@ def test_shares_levels_and_pages_past_the_end(tables):
     report = reports.savings_by_year(tables, 2018)
     assert views.page_view(report, 3, 2).count() == 1
     assert views.page_view(report, 4, 2).count() == 0
+
+
+def test_repeats_conflicts_and_orphans(spark):
+    from hearthbook.plans import quality
+
+    # Made-up rows: an exact copy, a later differing version and a value of a missing event.
+    extra = [
+        (101, 2677, "0.4", "2018-03-15 12:00:00"),
+        (110, 2677, "4.75", "2018-04-01 10:00:00"),
+        (999, 2677, "1", "2018-05-01 08:00:00"),
+    ]
+    t = edge_tables(spark, extra)
+    copies = {(r["programstageinstanceid"], r["value"]): r["copies"] for r in quality.repeated_value_rows(t).collect()}
+    assert copies == {(101, "0.4"): 2}
+    conflicts = {r["programstageinstanceid"]: r for r in quality.conflicting_value_versions(t).collect()}
+    assert set(conflicts) == {110}
+    assert (conflicts[110]["versions"], conflicts[110]["latest_value"]) == (2, "4.75")
+    orphans = {r["programstageinstanceid"]: (r["reason"], r["rows"]) for r in quality.orphan_values(t).collect()}
+    assert orphans == {999: ("no_event", 1)}
