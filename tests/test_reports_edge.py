@@ -286,3 +286,21 @@ def test_repeats_conflicts_and_orphans(spark):
     assert (conflicts[110]["versions"], conflicts[110]["latest_value"]) == (2, "4.75")
     orphans = {r["programstageinstanceid"]: (r["reason"], r["rows"]) for r in quality.orphan_values(t).collect()}
     assert orphans == {999: ("no_event", 1)}
+
+
+def test_duplicate_psnp_numbers_after_cleaning(spark):
+    import datetime as _dt
+
+    from hearthbook import schemas
+    from hearthbook.plans import quality
+
+    t = edge_tables(spark)
+    stamp = _dt.datetime(2018, 1, 1)
+    # Made-up typing variants of the same number for another household.
+    more = spark.createDataFrame(
+        [(3, 3195, " psnp-007 ", stamp, stamp, "clerk"), (5, 3195, "PSNP-007", stamp, stamp, "clerk")],
+        schemas.TRACKEDENTITYATTRIBUTEVALUE,
+    )
+    t = t.replace(trackedentityattributevalue=t.trackedentityattributevalue.unionByName(more))
+    dup = {r["psnp_clean"]: (r["households"], r["raw_forms"]) for r in quality.duplicate_psnp_numbers(t).collect()}
+    assert dup == {"007": (4, 3)}
