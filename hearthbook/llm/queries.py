@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.llm import decontamination, near_duplicates, packing, passages, quality, secrets, toxicity, url_filters
+from hearthbook.llm import decontamination, near_duplicates, neighbours, packing, passages, quality, secrets, toxicity, url_filters
 from hearthbook.llm.tables import read_table
 
 URL_RULES = (
@@ -106,3 +106,9 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, and whether it is the first."""
     groups = near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
     return groups.select("doc_id", "group_id", (F.col("doc_id") == F.col("group_id")).alias("first"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest of all vectors for every vector whose id is divisible by 20."""
+    vectors = neighbours.valid_vectors(read_table(spark, tables_dir, "embeddings"))
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
