@@ -11,6 +11,7 @@ their rank among the pieces of the same length.
 from __future__ import annotations
 
 import heapq
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 from hearthbook.llm.tables import stored
 from hearthbook.llm.words import slices
 
-MEMO_WORDS = 300_000
+MEMO_WORDS = 600_000
 
 
 class _TokenBytes(dict):
@@ -35,17 +36,19 @@ class _TokenBytes(dict):
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         self.tokenizer = Tokenizer.from_file(path)
+        self.as_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
 
     def learn(self, words: list[bytes]) -> None:
-        new = list({w for w in words if w not in self})
+        new = list(set(words).difference(self))
         if len(self) + len(new) > MEMO_WORDS:
             self.clear()
             new = list(set(words))
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch([w.decode() for w in part], add_special_tokens=False)):
-                self[word] = b"".join(i.to_bytes(4, "little") for i in found.ids)
+            for word, found in zip(part, self.tokenizer.encode_batch(list(map(bytes.decode, part)), add_special_tokens=False)):
+                self[word] = b"".join(map(self.as_bytes.__getitem__, found.ids))
 
 
 @lru_cache(1)
