@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from hearthbook.llm.tables import stored
 from hearthbook.llm.words import RUN_BASE, Words, run_hashes, slices, split_words
 
+# Anchors only choose candidates, so 48 bits do, and they shuffle in fewer bytes.
+ANCHOR_SHIFT = np.uint64(16)
 SECOND_BASE = np.uint64(0xA24BAED4963EE407)
 
 
@@ -77,7 +79,7 @@ def remove_repeated_passages(
             for part in slices(batch, "text"):
                 row, place, found = _anchors(split_words(part.column("text")), window, anchor)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(row)), pa.array(place, pa.int32()), pa.array(found.view(np.int64))],
+                    [part.column("doc_id").take(pa.array(row)), pa.array(place, pa.int32()), pa.array((found >> ANCHOR_SHIFT).view(np.int64))],
                     names=["doc_id", "place", "anchor"],
                 )
 
@@ -99,6 +101,7 @@ def remove_repeated_passages(
         .join(places, "doc_id", "left")
         .select("doc_id", "content", (F.col("doc_id") > F.col("first_id")).alias("copy"),
                 F.when(F.col("n") > 1, F.col("content")).otherwise(F.lit(0)).alias("twin"), "places")
+        .withColumn("places", F.when(~F.col("copy"), F.col("places")))
     )
     texts = keyed.join(known.hint("shuffle_hash"), ["doc_id", "content"], "left")
 
@@ -117,14 +120,13 @@ def remove_repeated_passages(
                     names=["doc_id", "twin", "place", "window", "check"],
                 )
 
-    seen = (
-        texts.where("places is not null and not copy")
-        .select("doc_id", "twin", "text", "places")
-        .mapInArrow(windows, f"doc_id {id_type}, twin long, place int, window long, check int")
+    # No filter here: the plan then shuffles the texts once, for this and for the last step.
+    seen = texts.select("doc_id", "twin", "text", "places").mapInArrow(
+        windows, f"doc_id {id_type}, twin long, place int, window long, check int"
     )
-    earliest = seen.groupBy("window", "check").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
+    earliest = seen.groupBy("window", "check").agg(F.min("doc_id").alias("a"))
     repeated = (
-        seen.join(earliest.select("window", "check", "a"), ["window", "check"])
+        seen.join(earliest, ["window", "check"])
         .where("doc_id > a")
         .groupBy("doc_id", "twin")
         .agg(F.collect_list("place").alias("repeats"))
