@@ -116,13 +116,13 @@ def remove_repeated_passages(
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(of), part.column("twin").take(of), pa.array(words.positions()[at], pa.int32()),
                      pa.array(run_hashes(words.hashes, at, window, RUN_BASE).view(np.int64)),
-                     pa.array((run_hashes(words.hashes, at, window, SECOND_BASE) >> np.uint64(32)).astype(np.uint32).view(np.int32))],
+                     pa.array((run_hashes(words.hashes, at, window, SECOND_BASE) >> np.uint64(48)).astype(np.uint16).view(np.int16))],
                     names=["doc_id", "twin", "place", "window", "check"],
                 )
 
     # No filter here: the plan then shuffles the texts once, for this and for the last step.
     seen = texts.select("doc_id", "twin", "text", "places").mapInArrow(
-        windows, f"doc_id {id_type}, twin long, place int, window long, check int"
+        windows, f"doc_id {id_type}, twin long, place int, window long, check short"
     )
     earliest = seen.groupBy("window", "check").agg(F.min("doc_id").alias("a"))
     repeated = (
