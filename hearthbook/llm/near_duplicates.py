@@ -7,7 +7,7 @@ drawn.  Two texts then agree in a register with a chance equal to their probabil
 Jaccard similarity.  Bands of registers give candidates, and candidates are compared by
 the exact Jaccard similarity of their shingles.
 
-Equal texts are compared as one.  In a band's bucket every text is compared with a leader,
+Equal texts are compared as one.  In a band's bucket every text is compared with two leaders,
 not with all others; later passes draw new leaders for buckets whose members are still in
 different groups, until that links nothing more.
 """
@@ -112,7 +112,7 @@ def jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, similarity: float = 0.8, bands: int = 24, band_rows: int = 4
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, similarity: float = 0.8, bands: int = 26, band_rows: int = 6
 ) -> DataFrame:
     """Group documents that are linked by near or exact equality.
 
@@ -134,31 +134,36 @@ def near_duplicate_groups(
 
     compared = F.pandas_udf(jaccard, "double")
     groups = buckets.select("node").distinct().withColumn("component", F.col("node"))
-    links = tested = None
+    tested = None
     turn = 0
     while True:
         placed = buckets.join(groups, "node")
         order = F.struct(F.xxhash64("node", F.lit(turn)).alias("by"), "node", "component")
-        leaders = placed.groupBy("bucket").agg(F.min(order).alias("leader"), F.min("component").alias("low"), F.max("component").alias("high"))
+        leaders = placed.groupBy("bucket").agg(
+            F.array(F.min(order), F.max(order)).alias("leaders"), F.min("component").alias("low"), F.max("component").alias("high")
+        )
         pairs = (
             placed.join(leaders.where("low < high"), "bucket")
+            .select("node", "component", F.explode("leaders").alias("leader"))
             .where("component <> leader.component")
-            .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"))
+            .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"),
+                    F.least("component", "leader.component").alias("low"), F.greatest("component", "leader.component").alias("high"))
             .distinct()
         )
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         judged = stored(
-            pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", compared("x", "y").alias("similarity")), "pairs"
+            pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+            .select("a", "b", "low", "high", compared("x", "y").alias("similarity")),
+            "pairs",
         )
-        new = judged.where(F.col("similarity") >= similarity).select("a", "b")
+        new = judged.where(F.col("similarity") >= similarity).select(F.col("low").alias("a"), F.col("high").alias("b"))
         if new.isEmpty():
             break
-        links = new if links is None else links.union(new)
         tested = judged.select("a", "b") if tested is None else tested.union(judged.select("a", "b"))
-        found = components(links)
+        merged = components(new).toDF("component", "merged")
         groups = stored(
-            groups.select("node").join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component")), "groups"
+            groups.join(merged, "component", "left").select("node", F.coalesce("merged", "component").alias("component")), "groups"
         )
         turn += 1
 
