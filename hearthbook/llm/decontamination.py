@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_AUTOMATON_BYTES = 8 << 20
-_WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+_WORD = re.compile(rb"[^ ]+")
 _NORMAL = bytes(
     c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256)
 )
@@ -65,7 +65,7 @@ def _scan(text: str | None, automata: list[ahocorasick.Automaton]) -> tuple[int,
     np.add.at(edges, last + 1, -1)
     hit = np.cumsum(edges)[:-1] > 0
     raw = (text or "").encode()
-    places = [(m.start(), m.end()) for m in _WORD.finditer(raw)]
+    places = [(m.start(), m.end()) for m in _WORD.finditer(raw.translate(_NORMAL))]
     turns = np.flatnonzero(np.diff(np.concatenate(([0], hit.astype(np.int8), [0]))))
     spans = [(places[a][0], places[b - 1][1]) for a, b in zip(turns[::2], turns[1::2])]
     letters = np.cumsum(np.frombuffer(raw, np.uint8) & 0xC0 != 0x80)  # characters up to each byte
