@@ -443,8 +443,9 @@ def view_apply(spark: SparkSession, path: str, year: int = 2018, view: View = DE
 
 
 def view_count(spark: SparkSession, path: str, year: int = 2018, view: View = DEFAULT_VIEW) -> DataFrame:
-    """Number of rows (and caption line) of a savings view."""
-    return views.caption_of(reports.savings_by_year(_tables(spark, path), year), "saving_amount", view)
+    """Number of rows of a savings view."""
+    counted = views.caption_of(reports.savings_by_year(_tables(spark, path), year), "saving_amount", view)
+    return counted.select(F.col("households").alias("rows"))
 
 
 # ---------------------------------------------------------------------------
@@ -805,6 +806,6 @@ def streaming_value_arrivals(spark: SparkSession, path: str, out: str | None = N
     """Hourly count of arriving values per data element from files in ``path``."""
     values = live.value_stream(spark, *_value_landing(path))
     return _run_stream(
-        spark, live.value_arrivals_stream(values), "streaming_value_arrivals", out, ("hour", "dataelementid")
+        spark, live.value_arrivals_stream(values), "streaming_value_arrivals", out, ("window_start", "dataelementid")
     )
 

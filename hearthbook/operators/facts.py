@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.functions.amounts import parse_amount
+from hearthbook.functions.amounts import parse_amount, trimmed
 from hearthbook.functions.periods import AllTime, Period, in_period, report_date
 
 
@@ -43,8 +43,11 @@ def measure_values(
         report_date("lastupdated").alias("report_date"),
         amount.alias("amount"),
         *keep,
+        # The sign is that of the text, so an amount that rounds to zero still counts as positive.
+        (trimmed("value").try_cast("double") > 0).alias("_positive"),
     )
-    return out.where(F.col("amount") > 0) if positive else out.where(F.col("amount").isNotNull())
+    kept = F.when(F.col("amount").isNotNull(), F.col("_positive")) if positive else F.col("amount").isNotNull()
+    return out.where(kept).drop("_positive")
 
 
 def event_enrolments(events: DataFrame, enrolments: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ household and day or month) and only then joined to the household dimension.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -18,7 +19,6 @@ from hearthbook.functions.amounts import is_decimal_text, parse_amount, trimmed
 from hearthbook.functions.periods import AllTime, Year, date_literal, month_start
 from hearthbook.operators.facts import link_to_households, measure_values, positive_value_facts
 from hearthbook.operators.medians import group_medians
-from hearthbook.operators.ordering import number_rows
 from hearthbook.operators.places import household_regions
 from hearthbook.operators.topk import top_k_per_group
 from hearthbook.operators.versions import latest_value_per_element
@@ -233,32 +233,32 @@ def loan_to_saving_ratio_by_vesa(tables: CaseTables) -> DataFrame:
 
 
 def year_over_year_vesa_growth(tables: CaseTables) -> DataFrame:
-    """Each group's yearly savings against the year before (change and ratio)."""
-    t = _yearly_place_totals(tables).where(F.col("saving_amount").isNotNull())
+    """Each group's yearly savings and their growth since the year before."""
+    per_household = saving_facts(tables).groupBy("trackedentityinstanceid", F.year("report_date").alias("year")).agg(
+        F.sum("amount").alias("amount")
+    )
+    t = (
+        per_household.join(households(tables), "trackedentityinstanceid")
+        .groupBy("year", *LEVEL_NAMES)
+        .agg(F.sum("amount").cast("double").alias("saving_amount"))
+    )
     w = Window.partitionBy(*LEVEL_NAMES).orderBy("year")
-    prev_year = F.lag("year").over(w)
-    prev_amount = F.lag("saving_amount").over(w)
-    return t.select(
-        "year",
-        *LEVEL_NAMES,
-        "saving_amount",
-        F.when(prev_year == F.col("year") - 1, prev_amount).alias("previous_amount"),
-    ).select(
-        "*",
-        (F.col("saving_amount") - F.col("previous_amount")).alias("change"),
-        (F.col("saving_amount") / F.col("previous_amount") - 1).alias("growth"),
+    previous = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("saving_amount").over(w))
+    return t.withColumn("previous_amount", previous).withColumn(
+        "growth", (F.col("saving_amount") - F.col("previous_amount")) / F.col("previous_amount")
     )
 
 
-def yearly_totals_by_region(tables: CaseTables) -> DataFrame:
-    """Total savings per region with one column per year (a cross-table)."""
-    facts = saving_facts(tables)
-    per_household = facts.groupBy("trackedentityinstanceid", F.year("report_date").alias("year")).agg(
-        F.sum("amount").alias("amount")
+def yearly_totals_by_region(tables: CaseTables, years: Sequence[int] = range(2016, 2023)) -> DataFrame:
+    """Total savings per region with one column per year, null in a year without savings."""
+    year = F.year("report_date")
+    per_household = (
+        saving_facts(tables).where(year.isin(*years))
+        .groupBy("trackedentityinstanceid", year.alias("year")).agg(F.sum("amount").alias("amount"))
     )
     placed = per_household.join(households(tables).select("trackedentityinstanceid", "region"), "trackedentityinstanceid")
-    wide = placed.groupBy("region").pivot("year").agg(F.sum("amount").cast("double"))
-    return wide.select("region", *[F.col(c).alias(f"y{c}") for c in wide.columns if c != "region"])
+    wide = placed.groupBy("region").pivot("year", list(years)).agg(F.sum("amount").cast("double"))
+    return wide.select("region", *[F.col(str(y)).alias(f"y{y}") for y in years])
 
 
 def region_share_of_savings(tables: CaseTables, year: int = 2018) -> DataFrame:
@@ -442,28 +442,17 @@ def top_saving_households_per_region(tables: CaseTables, year: int = 2018, k: in
     )
 
 
-def stratified_household_sample(tables: CaseTables, fraction: float = 0.1, seed: int = 17) -> DataFrame:
-    """A reproducible random sample of placed households, the same fraction per region.
+def stratified_household_sample(tables: CaseTables, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """A reproducible random sample of reported households, the same chance in every region.
 
-    Each region contributes round(fraction * its households) households: those
-    first in a seeded hash order of their ids.  The households are numbered in one
-    global (region, hash) order by a distributed sort, so a region holding most
-    households is still drawn by many tasks; nothing is collected.
+    Each (region, household) pair of the household dimension is drawn on its own, by a
+    seeded hash, so the draw needs no sort and does not depend on the other rows.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must be in [0, 1]")
-    placed = household_regions(tables.trackedentityinstance, tables.orgunitstructure, tables.organisationunit)
-    draw = placed.withColumn("_draw", F.xxhash64(F.col("trackedentityinstanceid"), F.lit(seed)))
-    order = [F.col("region").asc_nulls_last(), F.col("_draw").asc(), F.col("trackedentityinstanceid").asc()]
-    numbered = number_rows(draw, order, "_pos")
-    sizes = numbered.groupBy("region").agg(
-        F.min("_pos").alias("_first"), F.round(F.lit(fraction) * F.count(F.lit(1))).cast("long").alias("_take")
-    )
-    return (
-        numbered.join(sizes, "region")
-        .where(F.col("_pos") < F.col("_first") + F.col("_take"))
-        .select("region", "trackedentityinstanceid")
-    )
+    pairs = households(tables).select("region", "trackedentityinstanceid").distinct()
+    draw = F.pmod(F.xxhash64("region", "trackedentityinstanceid", F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    return pairs.where(draw < fraction)
 
 
 def vesa_saving_clusters(tables: CaseTables, k: int = 4, seed: int = 7) -> DataFrame:
@@ -531,33 +520,27 @@ def loan_purpose_mix(tables: CaseTables) -> DataFrame:
 
 
 def vesa_meeting_attendance(tables: CaseTables) -> DataFrame:
-    """Monthly share of meeting answers that say the member attended, per group.
+    """Monthly share of attendance answers that say the member attended, per group.
 
-    Answers are read leniently: 'true'/'yes' (any case, padded) mean attended and
-    'false'/'no' mean absent; other text is not an answer.  Each event's latest
-    answer counts once.
+    Only 'true' and 'false' (any case, padded) are answers; repeated rows count.  Answers
+    are summed per enrolment before they meet the households.
     """
-    answers = latest_value_per_element(tables.trackedentitydatavalue, {"attended": ATTENDED})
-    text = F.lower(F.trim("attended"))
-    answer = F.when(text.isin("true", "yes"), 1).when(text.isin("false", "no"), 0)
+    text = F.lower(trimmed("value"))
+    answers = tables.trackedentitydatavalue.where(F.col("dataelementid") == ATTENDED).select("programstageinstanceid", text.alias("answer"))
     events = tables.programstageinstance.where(F.col("executiondate").isNotNull()).select(
         "programstageinstanceid", "programinstanceid", month_start("executiondate").alias("month")
     )
-    per_event = answers.select("programstageinstanceid", answer.alias("attended")).where(
-        F.col("attended").isNotNull()
-    ).join(events, "programstageinstanceid")
-    with_household = per_event.join(
-        tables.programinstance.select("programinstanceid", "trackedentityinstanceid"), "programinstanceid"
-    )
-    per_household = with_household.groupBy("trackedentityinstanceid", "month").agg(
-        F.count(F.lit(1)).alias("answers"), F.sum("attended").alias("attended")
-    )
-    grouped = (
-        per_household.join(households(tables), "trackedentityinstanceid")
-        .groupBy("month", *LEVEL_NAMES)
-        .agg(F.sum("answers").cast("long").alias("answers"), F.sum("attended").cast("long").alias("attended"))
+    counts = F.count_if(F.col("answer") == "true").alias("attended"), F.count_if(F.col("answer") == "false").alias("absent")
+    return (
+        answers.where(F.col("answer").isin("true", "false"))
+        .join(events, "programstageinstanceid")
+        .groupBy("programinstanceid", "month").agg(*counts)
+        .join(tables.programinstance.select("programinstanceid", "trackedentityinstanceid"), "programinstanceid")
+        .join(tables.trackedentityinstance.select("trackedentityinstanceid", "organisationunitid"), "trackedentityinstanceid")
+        .groupBy("organisationunitid", "month")
+        .agg(F.sum("attended").alias("attended"), F.sum("absent").alias("absent"))
+        .withColumn("rate", F.col("attended") / (F.col("attended") + F.col("absent")))
     )
-    return grouped.withColumn("attendance_rate", F.col("attended") / F.col("answers"))
 
 
 def loan_repayment_by_vesa(tables: CaseTables) -> DataFrame:
@@ -687,6 +670,5 @@ def timestamp_text_prefix_count(tables: CaseTables, prefix: str = "2018") -> Dat
         tables.trackedentitydatavalue.where(text.startswith(F.lit(prefix)))
         .groupBy("dataelementid")
         .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(prefix).alias("prefix"), "dataelementid", "rows")
     )
 

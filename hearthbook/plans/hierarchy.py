@@ -19,14 +19,13 @@ MAX_STORED_LEVELS = 7
 LEVEL_COLUMNS = [f"idlevel{k}" for k in range(1, MAX_STORED_LEVELS + 1)]
 
 
-def ancestor_paths(units: DataFrame, max_depth: int = 64) -> DataFrame:
+def ancestor_paths(units: DataFrame) -> DataFrame:
     """(organisationunitid, path): the ids from the root down to each unit.
 
     Only units whose parent chain ends at a root (null parentid) are returned; units
     on a cycle or below a missing parent are never reached from a root and so are
     left out.  Each step's frontier is checkpointed to cut the growing lineage.
-    ``max_depth`` bounds the walk: a deeper tree is an error rather than a silently
-    cut result.
+    The walk ends by itself, since unit ids are unique and it only leads away from roots.
     """
     checkpoint_dir(units.sparkSession)
     links = units.select("organisationunitid", "parentid")
@@ -34,9 +33,7 @@ def ancestor_paths(units: DataFrame, max_depth: int = 64) -> DataFrame:
         "organisationunitid", F.array(F.col("organisationunitid")).alias("path")
     ).checkpoint(eager=True)
     levels = [frontier]
-    for _ in range(max_depth + 1):
-        if len(levels) > max_depth:
-            raise ValueError(f"the place tree is deeper than {max_depth} levels")
+    while True:
         children = (
             links.where(F.col("parentid").isNotNull())
             .join(frontier.withColumnRenamed("organisationunitid", "parentid"), "parentid")

@@ -89,8 +89,8 @@ def households_without_psnp(tables: CaseTables) -> DataFrame:
 def unplaced_households(tables: CaseTables) -> DataFrame:
     """Households that reports drop because their unit has no complete group-level path.
 
-    reason: 'no_structure' (the unit has no stored ancestor row), 'not_group_level'
-    (registered at a unit that is not a savings group), or 'incomplete_path' (a group
+    reason: 'wrong_level' (registered at a unit that is not a savings group),
+    'unknown_unit' (the unit has no stored ancestor row), or 'incomplete_path' (a group
     whose stored path misses a level or names an unknown unit).
     """
     placed = unit_paths(tables.orgunitstructure, tables.organisationunit).select(
@@ -98,14 +98,15 @@ def unplaced_households(tables: CaseTables) -> DataFrame:
     ).distinct()
     homes = tables.trackedentityinstance.select("trackedentityinstanceid", "organisationunitid")
     dropped = homes.join(placed, "organisationunitid", "left_anti")
-    structure = tables.orgunitstructure.select("organisationunitid", "level")
-    joined = dropped.join(structure, "organisationunitid", "left")
+    known = tables.orgunitstructure.groupBy("organisationunitid").agg(
+        F.lit(True).alias("known"), F.bool_or(F.col("level") != 6).alias("other_level")
+    )
     reason = (
-        F.when(F.col("level").isNull(), "no_structure")
-        .when(F.col("level") != 6, "not_group_level")
-        .otherwise("incomplete_path")
+        F.when(F.col("other_level"), "wrong_level").when(F.col("known").isNull(), "unknown_unit").otherwise("incomplete_path")
+    )
+    return dropped.join(known, "organisationunitid", "left").select(
+        "trackedentityinstanceid", "organisationunitid", reason.alias("reason")
     )
-    return joined.select("trackedentityinstanceid", "organisationunitid", reason.alias("reason"))
 
 
 def repeated_value_rows(tables: CaseTables) -> DataFrame:

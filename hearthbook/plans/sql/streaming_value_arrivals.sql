@@ -1,2 +1,2 @@
-SELECT date_trunc('hour', created) AS hour, dataelementid, COUNT(*) AS values
-FROM trackedentitydatavalue GROUP BY ALL
+SELECT date_trunc('hour', lastupdated) AS window_start, dataelementid, COUNT(*) AS values
+FROM trackedentitydatavalue WHERE lastupdated IS NOT NULL GROUP BY ALL

@@ -1,2 +1,2 @@
-SELECT '2018' AS prefix, dataelementid, COUNT(*) AS rows FROM trackedentitydatavalue
+SELECT dataelementid, COUNT(*) AS rows FROM trackedentitydatavalue
 WHERE CAST(lastupdated AS VARCHAR) LIKE '2018%' GROUP BY dataelementid

@@ -10,7 +10,7 @@ paths AS (
   JOIN organisationunit v ON v.organisationunitid = s.idlevel6
 )
 SELECT h.trackedentityinstanceid, h.organisationunitid,
-       CASE WHEN s.level IS NULL THEN 'no_structure' WHEN s.level <> 6 THEN 'not_group_level' ELSE 'incomplete_path' END AS reason
+       CASE WHEN s.other_level THEN 'wrong_level' WHEN s.organisationunitid IS NULL THEN 'unknown_unit' ELSE 'incomplete_path' END AS reason
 FROM trackedentityinstance h
-LEFT JOIN orgunitstructure s ON s.organisationunitid = h.organisationunitid
+LEFT JOIN (SELECT organisationunitid, bool_or(level <> 6) AS other_level FROM orgunitstructure GROUP BY ALL) s ON s.organisationunitid = h.organisationunitid
 WHERE h.organisationunitid NOT IN (SELECT idlevel6 FROM paths)

@@ -1,37 +1,13 @@
-WITH
-paths AS (
-  SELECT s.organisationunitid, s.idlevel6,
-         r.name AS region, z.name AS zone, w.name AS woreda, k.name AS kebele, v.name AS vesa
-  FROM orgunitstructure s
-  JOIN organisationunit r ON r.organisationunitid = s.idlevel2
-  JOIN organisationunit z ON z.organisationunitid = s.idlevel3
-  JOIN organisationunit w ON w.organisationunitid = s.idlevel4
-  JOIN organisationunit k ON k.organisationunitid = s.idlevel5
-  JOIN organisationunit v ON v.organisationunitid = s.idlevel6
-),
-dim AS (
-  SELECT h.trackedentityinstanceid, p.region, p.zone, p.woreda, p.kebele, p.vesa, a.value AS psnp_number
-  FROM trackedentityinstance h
-  JOIN paths p ON p.idlevel6 = h.organisationunitid
-  JOIN trackedentityattributevalue a
-    ON a.trackedentityinstanceid = h.trackedentityinstanceid AND a.trackedentityattributeid = 3195
-),
-latest AS (
-  SELECT programstageinstanceid, arg_max(struct_pack(v := value), (lastupdated IS NOT NULL, coalesce(lastupdated, TIMESTAMP '0001-01-01'), created, value IS NOT NULL, coalesce(value, ''))).v AS v
-  FROM trackedentitydatavalue WHERE dataelementid = 2681 GROUP BY programstageinstanceid
-),
-answers AS (
-  SELECT l.programstageinstanceid,
-         CASE WHEN lower(trim(l.v)) IN ('true', 'yes') THEN 1 WHEN lower(trim(l.v)) IN ('false', 'no') THEN 0 END AS attended
-  FROM latest l
-),
-per_event AS (
-  SELECT i.trackedentityinstanceid, CAST(date_trunc('month', e.executiondate) AS DATE) AS month, a.attended
-  FROM answers a JOIN programstageinstance e ON e.programstageinstanceid = a.programstageinstanceid
+WITH answers AS (
+  SELECT h.organisationunitid, CAST(date_trunc('month', e.executiondate) AS DATE) AS month,
+         lower(regexp_replace(d.value, '^\s+|\s+$', '', 'g')) AS answer
+  FROM trackedentitydatavalue d
+  JOIN programstageinstance e ON e.programstageinstanceid = d.programstageinstanceid
   JOIN programinstance i ON i.programinstanceid = e.programinstanceid
-  WHERE a.attended IS NOT NULL AND e.executiondate IS NOT NULL
+  JOIN trackedentityinstance h ON h.trackedentityinstanceid = i.trackedentityinstanceid
+  WHERE d.dataelementid = 2681 AND e.executiondate IS NOT NULL
 )
-SELECT p.month, m.region, m.zone, m.woreda, m.kebele, m.vesa, COUNT(*) AS answers, SUM(p.attended) AS attended,
-       SUM(p.attended) / COUNT(*) AS attendance_rate
-FROM per_event p JOIN dim m ON m.trackedentityinstanceid = p.trackedentityinstanceid
-GROUP BY ALL
+SELECT organisationunitid, month, COUNT(*) FILTER (WHERE answer = 'true') AS attended,
+       COUNT(*) FILTER (WHERE answer = 'false') AS absent,
+       CAST(COUNT(*) FILTER (WHERE answer = 'true') AS DOUBLE) / COUNT(*) AS rate
+FROM answers WHERE answer IN ('true', 'false') GROUP BY organisationunitid, month

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.operators.versions import VALUE_KEY, latest_rows
+from hearthbook.session import checkpoint_dir
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -41,11 +43,14 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """False only where there is no such folder or it holds no rows; other errors are raised."""
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:  # a missing or empty folder has no readable schema
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 # Events per bucket of the current-state value table.  Event ids grow in order of
@@ -68,13 +73,20 @@ def upsert_latest_values(spark: SparkSession, batch: DataFrame, path: str) -> Da
     merged buckets are checkpointed before the overwrite, since they are computed
     from the folder being replaced.  Rerunning a batch gives the same table.
     """
-    incoming = latest_rows(batch).withColumn("bucket", value_bucket())
+    checkpoint_dir(spark)
+    incoming = latest_rows(batch).withColumn("bucket", value_bucket()).checkpoint(eager=True)
+    span = incoming.agg(F.min("bucket").alias("low"), F.max("bucket").alias("high")).first()
     if not table_exists(spark, path):
+        if span["low"] is None:
+            return incoming
         overwrite_partitions(incoming, path, ["bucket"])
         return spark.read.parquet(path)
     stored = spark.read.parquet(path)
+    if span["low"] is None:
+        return stored
+    # The range prunes folders before anything is read; the join then picks single buckets.
+    stored = stored.where(F.col("bucket").between(span["low"], span["high"]))
     touched = incoming.select("bucket").distinct()
-    # Partition pruning: only the touched buckets' folders are listed and read.
     current = stored.join(touched, "bucket", "left_semi")
     merged = latest_rows(current.drop("bucket").unionByName(incoming.drop("bucket")), VALUE_KEY)
     merged = merged.withColumn("bucket", value_bucket()).checkpoint(eager=True)

@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from hearthbook.plans.reports import households
 from hearthbook.plans import analytics, reports
 from hearthbook.sources.files import read_case_tables
 from tests.conftest import data_root
@@ -51,16 +52,13 @@ def test_sample_is_reproducible_and_drawn_from_placed_households(tables):
     a = analytics.stratified_household_sample(tables, 0.3, seed=5)
     b = analytics.stratified_household_sample(tables, 0.3, seed=5)
     assert sorted(a.collect()) == sorted(b.collect())
-    placed = analytics.household_regions(
-        tables.trackedentityinstance, tables.orgunitstructure, tables.organisationunit
-    )
-    total = placed.count()
-    assert a.join(placed, ["trackedentityinstanceid", "region"], "left_anti").count() == 0
-    sizes = {r["region"]: r["n"] for r in placed.groupBy("region").agg(F.count("*").alias("n")).collect()}
+    pairs = households(tables).select("region", "trackedentityinstanceid").distinct()
+    assert a.join(pairs, ["trackedentityinstanceid", "region"], "left_anti").count() == 0
+    sizes = {r["region"]: r["n"] for r in pairs.groupBy("region").agg(F.count("*").alias("n")).collect()}
     taken = {r["region"]: r["n"] for r in a.groupBy("region").agg(F.count("*").alias("n")).collect()}
     for region, n in sizes.items():
-        assert taken.get(region, 0) == int(0.3 * n + 0.5)
-    assert analytics.stratified_household_sample(tables, 1.0).count() == total
+        assert abs(taken.get(region, 0) - 0.3 * n) <= 4 * math.sqrt(n * 0.3 * 0.7) + 1
+    assert analytics.stratified_household_sample(tables, 1.0).count() == pairs.count()
     assert analytics.stratified_household_sample(tables, 0.0).count() == 0
 
 

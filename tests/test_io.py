@@ -139,7 +139,7 @@ def test_stream_runs_with_the_recommended_settings(spark, tables, sf001, scratch
         stream = live.value_stream(spark, sf001, "trackedentitydatavalue.parquet")
         table = scratch_dir + "/arrivals"
         live.start(live.value_arrivals_stream(stream), table, scratch_dir + "/ck", available_now=True).awaitTermination()
-        total = live.current_rows(spark, table, ["hour", "dataelementid"]).agg(F.sum("values")).first()[0]
+        total = live.current_rows(spark, table, ["window_start", "dataelementid"]).agg(F.sum("values")).first()[0]
         assert total == tables.trackedentitydatavalue.count()
     finally:
         for k, v in saved.items():

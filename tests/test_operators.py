@@ -127,15 +127,11 @@ def test_group_medians_match_brute_force(spark):
     assert got == want
 
 
-def test_rebuild_refuses_a_tree_deeper_than_its_bound(spark):
-    import pytest
-
-    links = [(1, None, 1)] + [(k, k - 1, k) for k in range(2, 6)]
+def test_rebuild_follows_a_deep_tree(spark):
+    links = [(1, None, 1)] + [(k, k - 1, k) for k in range(2, 71)]
     tables = CaseTables.of(organisationunit=_units(spark, links))
-    assert hierarchy.ancestor_paths(tables.organisationunit, max_depth=5).count() == 5
-    with pytest.raises(ValueError, match="deeper"):
-        hierarchy.ancestor_paths(tables.organisationunit, max_depth=3)
-
+    deepest = hierarchy.ancestor_paths(tables.organisationunit).where("organisationunitid = 70").first()
+    assert deepest["path"] == list(range(1, 71))
 
 def test_upsert_rewrites_only_the_touched_buckets(spark, scratch_dir):
     import glob

@@ -226,7 +226,7 @@ def test_dropped_households_are_listed_with_reasons(tables):
     missing = {r["trackedentityinstanceid"]: r["reason"] for r in quality.households_without_psnp(tables).collect()}
     assert missing == {5: "missing", 6: "blank"}
     unplaced = {r["trackedentityinstanceid"]: r["reason"] for r in quality.unplaced_households(tables).collect()}
-    assert unplaced == {4: "not_group_level"}
+    assert unplaced == {4: "wrong_level"}
 
 
 def test_dormant_households_by_window(tables):
