@@ -27,6 +27,12 @@ def is_decimal_text(value: Column | str) -> Column:
     return trimmed(value).rlike(DECIMAL_TEXT)
 
 
+def is_amount(value: Column | str) -> Column:
+    """True when the text is a decimal number that fits the amount type, null for null."""
+    fits = is_decimal_text(value) & trimmed(value).try_cast(AMOUNT_TYPE).isNotNull()
+    return F.when(_col(value).isNotNull(), fits)
+
+
 def parse_amount(
     value: Column | str, guard: Column | None = None, strict: bool = True
 ) -> Column:
@@ -34,19 +40,18 @@ def parse_amount(
 
     Only rows where ``guard`` holds are parsed; others give null, so text stored
     under other measures can never fail a report, whatever order the optimizer
-    evaluates predicates in.  With ``strict`` a guarded value that is not a number,
-    or does not fit the type, fails the job; otherwise it becomes null.
+    evaluates predicates in.  A guarded value that is not a number fails the job with
+    ``strict`` and otherwise becomes null.  A number too large for the type always
+    fails the job, so no real amount is lost unseen.
     """
     text = trimmed(value)
     exact = text.try_cast(AMOUNT_TYPE)
     parsed = F.when(text.rlike(DECIMAL_TEXT) & exact.isNotNull(), exact)
-    if strict:
-        parsed = parsed.when(
-            text.isNotNull(),
-            F.raise_error(
-                F.concat(F.lit("amount is not a decimal number in range: '"), _col(value), F.lit("'"))
-            ),
-        )
+    refused = text.isNotNull() if strict else text.rlike(DECIMAL_TEXT)
+    parsed = parsed.when(
+        refused,
+        F.raise_error(F.concat(F.lit("amount is not a decimal number in range: '"), _col(value), F.lit("'"))),
+    )
     return parsed if guard is None else F.when(guard, parsed)
 
 

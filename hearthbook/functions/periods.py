@@ -9,7 +9,9 @@ All bounds are ``TIMESTAMP_NTZ`` literals, so no time zone ever shifts them.
 from __future__ import annotations
 
 import datetime as dt
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -69,7 +71,14 @@ class AllTime:
         return None
 
 
-Period = Year | DateRange | AllTime
+@dataclass(frozen=True)
+class Years:
+    """Several calendar years, not necessarily adjacent."""
+
+    years: tuple[int, ...]
+
+
+Period = Year | Years | DateRange | AllTime
 
 
 def ntz_literal(value: dt.datetime | dt.date) -> Column:
@@ -86,6 +95,8 @@ def date_literal(value: dt.date) -> Column:
 def in_period(ts: Column | str, period: Period) -> Column:
     """Predicate: the timestamp lies in the period (null timestamps never do)."""
     ts = F.col(ts) if isinstance(ts, str) else ts
+    if isinstance(period, Years):
+        return reduce(operator.or_, [in_period(ts, Year(y)) for y in period.years], F.lit(False))
     b = period.bounds()
     if b is None:
         return ts.isNotNull()

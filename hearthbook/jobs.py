@@ -9,14 +9,13 @@ unless an output path is given, and return the stored rows read back.
 from __future__ import annotations
 
 import datetime as dt
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.functions.amounts import as_double, parse_amount
-from hearthbook.functions.periods import AllTime, DateRange, Year, in_period, in_year, report_date, timestamp_text
+from hearthbook.functions.periods import AllTime, DateRange, Year, in_period, in_year, ntz_literal, report_date, timestamp_text
 from hearthbook.operators import facts as fact_ops
 from hearthbook.operators import places
 from hearthbook.operators.views import View, apply_view
@@ -217,10 +216,13 @@ def enrolment_events(spark: SparkSession, path: str) -> DataFrame:
 
 def event_values(spark: SparkSession, path: str, element_id: int = SAVING, year: int = 2018) -> DataFrame:
     """Events of labelled households with their values of one element in one year."""
-    values = fact_ops.measure_values(
-        _tables(spark, path).trackedentitydatavalue, element_id, Year(year), keep=("value",)
+    t = _tables(spark, path)
+    values = fact_ops.measure_values(t.trackedentitydatavalue, element_id, Year(year), keep=("value",))
+    linked = fact_ops.link_to_households(values, t.programstageinstance, t.programinstance)
+    return linked.join(reports.households(t), "trackedentityinstanceid").select(
+        "programstageinstanceid", "programinstanceid", "trackedentityinstanceid", *REPORT_KEYS[1:],
+        "lastupdated", "report_date", "amount", "value",
     )
-    return enrolment_events(spark, path).join(values, "programstageinstanceid")
 
 
 def detail_projection(spark: SparkSession, path: str, year: int = 2018) -> DataFrame:
@@ -347,10 +349,9 @@ def caption_loans_period(
     return views.caption_of(report, "loan_amount", view)
 
 
-def _export(spark: SparkSession, report: DataFrame, amount: str, job: str, view, out) -> DataFrame:
-    target = _out(spark, job, out)
-    export.export_view(report, target, view)
-    return export.read_export(spark, target, export.export_schema(amount))
+def _export(spark: SparkSession, report: DataFrame, name: str, view, out) -> DataFrame:
+    """Write the view to ``out``, or to a folder called ``name`` in a new folder of this run."""
+    return export.export_view(report, out or f"{job_output_dir(spark, 'exports')}/{name}", view)
 
 
 def export_savings_year(
@@ -358,7 +359,7 @@ def export_savings_year(
 ) -> DataFrame:
     """Write the yearly savings view as CSV (row numbers from the unfiltered report)."""
     report = reports.savings_by_year(_tables(spark, path), year)
-    return _export(spark, report, "saving_amount", "export_savings_year", view, out)
+    return _export(spark, report, "Vesa Saving This Year", view, out)
 
 
 def export_loans_year(
@@ -366,7 +367,7 @@ def export_loans_year(
 ) -> DataFrame:
     """Write the yearly loans view as CSV (row numbers from the unfiltered report)."""
     report = reports.loans_by_year(_tables(spark, path), year)
-    return _export(spark, report, "loan_amount", "export_loans_year", view, out)
+    return _export(spark, report, "Vesa Loan This Year", view, out)
 
 
 def export_savings_period(
@@ -380,7 +381,7 @@ def export_savings_period(
 ) -> DataFrame:
     """Write the date-range savings view as CSV."""
     report = reports.savings_by_period(_tables(spark, path), start, end, closed)
-    return _export(spark, report, "saving_amount", "export_savings_period", view, out)
+    return _export(spark, report, "Vesa Saving Quarterly", view, out)
 
 
 def export_loans_period(
@@ -394,7 +395,7 @@ def export_loans_period(
 ) -> DataFrame:
     """Write the date-range loans view as CSV."""
     report = reports.loans_by_period(_tables(spark, path), start, end, closed)
-    return _export(spark, report, "loan_amount", "export_loans_period", view, out)
+    return _export(spark, report, "Vesa Loan Quarterly", view, out)
 
 
 def view_text_filter(
@@ -766,8 +767,11 @@ def incremental_report_refresh(
     """
     target = _out(spark, "incremental_report_refresh", store)
     t = _tables(spark, path)
-    for cutoff in (*cutoffs, None):
-        snapshots.refresh_report(t, target, SAVING, upto=cutoff)
+    values = t.trackedentitydatavalue
+    for cutoff in cutoffs:
+        seen = values.where(F.col("lastupdated") <= ntz_literal(cutoff))
+        snapshots.refresh_report(t.replace(trackedentitydatavalue=seen), target)
+    snapshots.refresh_report(t, target)
     return snapshots.read_refreshed_report(spark, target)
 
 
@@ -776,36 +780,25 @@ def incremental_report_refresh(
 # ---------------------------------------------------------------------------
 
 
-def _run_stream(spark: SparkSession, query: DataFrame, job: str, out: str | None, key: Sequence[str]) -> DataFrame:
-    base = _out(spark, job, out)
-    running = live.start(query, f"{base}/table", f"{base}/checkpoint", available_now=True)
-    running.awaitTermination()
-    return live.current_rows(spark, f"{base}/table", key)
-
-
-def _value_landing(path: str) -> tuple[str, str | None]:
-    """Folder (and file-name pattern) that holds the value files under ``path``.
+def _value_landing(path: str) -> str:
+    """The value table under ``path``, stored as one file or as a folder of part files.
 
-    A value table stored as a folder of part files is streamed as that folder; a
-    single-file table is picked out of ``path`` by its name.
+    A stream takes a single file only where the path is a pattern, hence the brackets.
     """
-    table = os.path.join(path, "trackedentitydatavalue.parquet")
-    if os.path.isfile(table):
-        return path, "trackedentitydatavalue.parquet"
-    return table, None
+    return f"{path}/[t]rackedentitydatavalue.parquet"
 
 
 def streaming_daily_savings(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Daily savings kept current from value files arriving in ``path``."""
-    values = live.value_stream(spark, *_value_landing(path))
-    query = live.daily_savings_stream(_tables(spark, path), values)
-    return _run_stream(spark, query, "streaming_daily_savings", out, REPORT_KEYS)
+    folder = _out(spark, "streaming_daily_savings", out)
+    values = live.value_stream(spark, _value_landing(path))
+    live.start(values, live.daily_savings_writer(_tables(spark, path), folder), folder, available_now=True).awaitTermination()
+    return live.read_daily_savings(spark, folder)
 
 
 def streaming_value_arrivals(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Hourly count of arriving values per data element from files in ``path``."""
-    values = live.value_stream(spark, *_value_landing(path))
-    return _run_stream(
-        spark, live.value_arrivals_stream(values), "streaming_value_arrivals", out, ("window_start", "dataelementid")
-    )
-
+    folder = _out(spark, "streaming_value_arrivals", out)
+    values = live.value_stream(spark, _value_landing(path))
+    live.start(values, live.value_arrivals_writer(folder), folder, available_now=True).awaitTermination()
+    return live.read_value_arrivals(spark, folder)

@@ -88,8 +88,10 @@ def page(
     """One page of the sorted view, each row with its position in the whole view.
 
     Early pages (the first page is a top-k) use a bounded top-k sort; deep pages
-    number the whole view in parallel and keep the page's positions.
+    number the whole view in parallel and keep the page's positions.  Every page needs
+    the shared checkpoint folder, so a setup that serves the first page serves them all.
     """
+    checkpoint_dir(df.sparkSession)
     if number < 1 or size < 1:
         raise ValueError("page number and size must be at least 1")
     order = sort_columns(sort, tie_break)

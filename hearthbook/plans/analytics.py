@@ -19,7 +19,6 @@ from hearthbook.functions.amounts import is_decimal_text, parse_amount, trimmed
 from hearthbook.functions.periods import AllTime, Year, date_literal, month_start
 from hearthbook.operators.facts import link_to_households, measure_values, positive_value_facts
 from hearthbook.operators.medians import group_medians
-from hearthbook.operators.places import household_regions
 from hearthbook.operators.topk import top_k_per_group
 from hearthbook.operators.versions import latest_value_per_element
 from hearthbook.plans.reports import households, savings_by_year
@@ -340,12 +339,15 @@ def saving_outliers_by_vesa(tables: CaseTables, year: int = 2018, threshold: flo
 
 def savings_rollup_hierarchy(tables: CaseTables, year: int = 2018) -> DataFrame:
     """Savings of a year totalled at every level of the place tree (levels 1..6)."""
-    report = savings_by_year(tables, year)
+    # Summed per group first, so the rollup copies one row per group and not every report row.
+    groups = savings_by_year(tables, year).groupBy(*LEVEL_NAMES).agg(
+        F.sum("saving_amount").alias("saving_amount"), F.count(F.lit(1)).alias("report_rows")
+    )
     levels = (
-        report.rollup(*LEVEL_NAMES)
+        groups.rollup(*LEVEL_NAMES)
         .agg(
             F.sum("saving_amount").alias("saving_amount"),
-            F.count(F.lit(1)).alias("report_rows"),
+            F.sum("report_rows").alias("report_rows"),
             F.grouping_id().alias("_gid"),
         )
         .where(F.col("_gid") != F.lit(2 ** len(LEVEL_NAMES) - 1))
@@ -420,15 +422,21 @@ def region_saving_trend_forecast(
 
 
 def top_saving_households_per_region(tables: CaseTables, year: int = 2018, k: int = 10) -> DataFrame:
-    """The k households with the largest savings in a year within each region."""
+    """The k households with the largest savings in a year within each region.
+
+    Totals are those of the yearly report's detail rows, so a household counts in every
+    region that places it, and only if it has a PSNP row; of several numbers the smallest
+    is shown.
+    """
     totals = (
         saving_facts(tables, Year(year))
         .groupBy("trackedentityinstanceid")
         .agg(F.sum("amount").alias("amount"))
     )
-    placed = totals.join(
-        household_regions(tables.trackedentityinstance, tables.orgunitstructure, tables.organisationunit),
-        "trackedentityinstanceid",
+    placed = (
+        totals.join(households(tables), "trackedentityinstanceid")
+        .groupBy("region", "trackedentityinstanceid")
+        .agg(F.min("psnp_number").alias("psnp_number"), F.sum("amount").alias("amount"))
     )
     ranked = top_k_per_group(
         placed,
@@ -438,7 +446,7 @@ def top_saving_households_per_region(tables: CaseTables, year: int = 2018, k: in
         salt_column="trackedentityinstanceid",
     )
     return ranked.select(
-        "region", "rank", "trackedentityinstanceid", F.col("amount").cast("double").alias("saving_amount")
+        "region", "rank", "trackedentityinstanceid", "psnp_number", F.col("amount").cast("double").alias("saving_amount")
     )
 
 
@@ -459,7 +467,8 @@ def vesa_saving_clusters(tables: CaseTables, k: int = 4, seed: int = 7) -> DataF
     """Savings groups clustered (k-means) by monthly saving and lending behaviour.
 
     Features per group: mean monthly savings, mean monthly loans, share of months
-    with savings, and loans over savings; standardised before clustering.
+    with savings, and loans as a share of loans and savings; standardised before
+    clustering.
     """
     facts = positive_value_facts(
         tables.trackedentitydatavalue,
@@ -483,9 +492,9 @@ def vesa_saving_clusters(tables: CaseTables, k: int = 4, seed: int = 7) -> DataF
         F.avg(s).alias("mean_monthly_saving"),
         F.avg(lo).alias("mean_monthly_loan"),
         F.avg((s > 0).cast("double")).alias("saving_month_share"),
-        (F.sum(lo) / F.greatest(F.sum(s), F.lit(1e-9))).alias("loan_to_saving"),
+        (F.sum(lo) / (F.sum(lo) + F.sum(s))).alias("loan_share"),
     )
-    names = ["mean_monthly_saving", "mean_monthly_loan", "saving_month_share", "loan_to_saving"]
+    names = ["mean_monthly_saving", "mean_monthly_loan", "saving_month_share", "loan_share"]
     # One small row per group; stored once so the scaler and the k-means passes do
     # not each recompute the whole fact pipeline.
     checkpoint_dir(tables.trackedentitydatavalue.sparkSession)
@@ -497,13 +506,15 @@ def vesa_saving_clusters(tables: CaseTables, k: int = 4, seed: int = 7) -> DataF
 
 
 def loan_purpose_mix(tables: CaseTables) -> DataFrame:
-    """Loan count and amount per (year, region, stated purpose)."""
-    loans = positive_value_facts(
-        tables.trackedentitydatavalue, tables.programstageinstance, tables.programinstance, LOAN, AllTime()
-    )
+    """Loan count and amount per (year, region, stated purpose).
+
+    Loans meet their purpose and their event on the event id, so they move once for both.
+    """
+    loans = measure_values(tables.trackedentitydatavalue, LOAN)
     purposes = latest_value_per_element(tables.trackedentitydatavalue, {"purpose": LOAN_PURPOSE})
     purpose = F.lower(trimmed("purpose"))
-    tagged = loans.join(purposes, "programstageinstanceid", "left").select(
+    stated = loans.join(purposes, "programstageinstanceid", "left")
+    tagged = link_to_households(stated, tables.programstageinstance, tables.programinstance).select(
         "trackedentityinstanceid",
         F.year("report_date").cast("int").alias("year"),
         F.when(purpose != "", purpose).alias("purpose"),

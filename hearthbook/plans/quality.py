@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hearthbook.functions.amounts import AMOUNT_TYPE, is_decimal_text, trimmed
 from hearthbook.functions.text import is_blank, psnp_clean
 from hearthbook.operators.places import household_regions, unit_paths
-from hearthbook.operators.versions import VALUE_KEY, latest_rows, latest_value_per_element, version_rank
+from hearthbook.operators.versions import VALUE_KEY, latest_value_per_element, version_rank
 from hearthbook.schemas import (
     ATTENDED,
     FINE,
@@ -145,11 +145,6 @@ def conflicting_value_versions(tables: CaseTables) -> DataFrame:
     )
 
 
-def latest_values(tables: CaseTables) -> DataFrame:
-    """Current state: one row per (event, data element) from its latest version."""
-    return latest_rows(tables.trackedentitydatavalue)
-
-
 def event_value_pivot(tables: CaseTables) -> DataFrame:
     """One wide row per event with the latest text of each savings-group element."""
     wide = latest_value_per_element(tables.trackedentitydatavalue, EVENT_COLUMNS)

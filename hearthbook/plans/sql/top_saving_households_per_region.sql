@@ -19,13 +19,18 @@ facts AS (
   WHERE d.dataelementid IN (2677) AND d.lastupdated >= TIMESTAMP '2018-01-01' AND d.lastupdated < TIMESTAMP '2019-01-01'
 ),
 totals AS (SELECT trackedentityinstanceid, SUM(amount) AS amount FROM facts WHERE amount > 0 GROUP BY ALL),
-regions AS (
-  SELECT h.trackedentityinstanceid, MIN(p.region) AS region FROM trackedentityinstance h
-  JOIN paths p ON p.idlevel6 = h.organisationunitid GROUP BY ALL
+dim AS (
+  SELECT h.trackedentityinstanceid, p.region, a.value AS psnp_number
+  FROM trackedentityinstance h
+  JOIN paths p ON p.idlevel6 = h.organisationunitid
+  JOIN trackedentityattributevalue a
+    ON a.trackedentityinstanceid = h.trackedentityinstanceid AND a.trackedentityattributeid = 3195
+),
+placed AS (
+  SELECT d.region, t.trackedentityinstanceid, MIN(d.psnp_number) AS psnp_number, SUM(t.amount) AS amount
+  FROM totals t JOIN dim d USING (trackedentityinstanceid) GROUP BY ALL
 ),
 ranked AS (
-  SELECT r.region, t.trackedentityinstanceid, t.amount,
-         ROW_NUMBER() OVER (PARTITION BY r.region ORDER BY t.amount DESC, t.trackedentityinstanceid) AS rank
-  FROM totals t JOIN regions r USING (trackedentityinstanceid)
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY region ORDER BY amount DESC, trackedentityinstanceid) AS rank FROM placed
 )
-SELECT region, rank, trackedentityinstanceid, CAST(amount AS DOUBLE) AS saving_amount FROM ranked WHERE rank <= 10
+SELECT region, rank, trackedentityinstanceid, psnp_number, CAST(amount AS DOUBLE) AS saving_amount FROM ranked WHERE rank <= 10

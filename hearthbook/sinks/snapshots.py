@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import operator
-import os
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hearthbook.functions.periods import AllTime, Year, in_period, ntz_literal
+from hearthbook.functions.periods import AllTime, Years, month_start, ntz_literal
 from hearthbook.operators.facts import positive_value_facts
 from hearthbook.plans.reports import household_report, households
 from hearthbook.schemas import LOAN, REPORT_KEYS, SAVING
+from hearthbook.session import checkpoint_dir
 from hearthbook.sinks.tables import overwrite_partitions, table_exists
 from hearthbook.sources.tables import CaseTables
 
 MEASURES = {"saving": SAVING, "loan": LOAN}
 
+REPORT_FIELDS = [
+    T.StructField(k, T.DateType() if k == "report_date" else T.StringType()) for k in REPORT_KEYS
+] + [T.StructField("amount", T.DoubleType())]
+SNAPSHOT_PARTITIONS = [T.StructField("measure", T.StringType()), T.StructField("year", T.IntegerType())]
+
 
 def yearly_reports(tables: CaseTables, years: Sequence[int] | None = None) -> DataFrame:
     """Savings and loan reports for every year (or the given years) in one pass.
@@ -34,11 +36,9 @@ def yearly_reports(tables: CaseTables, years: Sequence[int] | None = None) -> Da
         tables.programstageinstance,
         tables.programinstance,
         list(ids),
-        AllTime(),
+        AllTime() if years is None else Years(tuple(years)),
         keep=("dataelementid",),
     )
-    if years:
-        facts = facts.where(reduce(operator.or_, [in_period("lastupdated", Year(y)) for y in years]))
     daily = facts.groupBy("dataelementid", "trackedentityinstanceid", "report_date").agg(
         F.sum("amount").alias("amount")
     )
@@ -56,100 +56,92 @@ def write_report_snapshots(tables: CaseTables, path: str, years: Sequence[int] |
     """Write the yearly reports partitioned by (measure, year).
 
     Only the partitions being recomputed are replaced; with ``years`` the other
-    years stay as they were.  Returns the whole stored table.
+    years stay as they were, and values outside the chosen years are not read as
+    numbers.  A recomputed partition that no longer has rows becomes empty.  Returns
+    the whole stored table.
     """
-    rows = yearly_reports(tables, years)
+    spark = tables.trackedentitydatavalue.sparkSession
+    checkpoint_dir(spark)
+    rows = yearly_reports(tables, years).checkpoint(eager=True)
     overwrite_partitions(rows, path, ["measure", "year"])
-    return tables.trackedentitydatavalue.sparkSession.read.parquet(path)
+    stored = spark.read.schema(T.StructType(REPORT_FIELDS + SNAPSHOT_PARTITIONS)).parquet(path)
+    # At most one row per measure and year.
+    outdated = stored.select("measure", "year").distinct().exceptAll(rows.select("measure", "year").distinct()).collect()
+    nothing = spark.createDataFrame([], T.StructType(REPORT_FIELDS))
+    for part in outdated:
+        if years is None or part["year"] in years:
+            nothing.write.mode("overwrite").parquet(f"{path}/measure={part['measure']}/year={part['year']}")
+    return spark.read.schema(stored.schema).parquet(path)
 
 
 # ---------------------------------------------------------------------------
 # Incremental refresh of the all-time daily report
 # ---------------------------------------------------------------------------
 
-WATERMARK_SCHEMA = T.StructType([T.StructField("watermark", T.TimestampNTZType())])
-
-
-def _report_path(store: str) -> str:
-    return os.path.join(store, "report")
-
-
-def _watermark_path(store: str) -> str:
-    return os.path.join(store, "watermark")
+# Each month partition holds its report rows and one mark: the number and digest of the
+# value rows it was computed from.
+MARK_FIELDS = [T.StructField("value_rows", T.LongType()), T.StructField("value_digest", T.DecimalType(38, 0))]
+REFRESHED_SCHEMA = T.StructType(REPORT_FIELDS + MARK_FIELDS + [T.StructField("report_month", T.DateType())])
 
 
-def read_watermark(spark: SparkSession, store: str) -> dt.datetime | None:
-    """The largest lastupdated already merged into the stored report, if any."""
-    if not table_exists(spark, _watermark_path(store)):
-        return None
-    row = spark.read.schema(WATERMARK_SCHEMA).parquet(_watermark_path(store)).first()
-    return row["watermark"] if row else None
+def _stored_report(spark: SparkSession, store: str) -> DataFrame:
+    if not table_exists(spark, store):
+        return spark.createDataFrame([], REFRESHED_SCHEMA)
+    return spark.read.schema(REFRESHED_SCHEMA).parquet(store)
 
 
 def read_refreshed_report(spark: SparkSession, store: str) -> DataFrame:
     """The stored report: one row per report key with its amount."""
-    if not table_exists(spark, _report_path(store)):
-        raise FileNotFoundError(f"no stored report under {store}")
-    return (
-        spark.read.parquet(_report_path(store))
-        .where(F.col("present"))
-        .select(*REPORT_KEYS, "amount")
-    )
+    return _stored_report(spark, store).where(F.col("value_rows").isNull()).select(*REPORT_KEYS, "amount")
+
 
+def refresh_report(tables: CaseTables, store: str, element_id: int = SAVING) -> int:
+    """Bring the stored daily report up to date; return the number of months recomputed.
 
-def refresh_report(
-    tables: CaseTables,
-    store: str,
-    element_id: int = SAVING,
-    upto: dt.datetime | None = None,
-) -> dt.datetime | None:
-    """Bring the stored daily report up to date; return the new watermark.
-
-    Takes value rows of the element whose lastupdated is after the stored watermark
-    (and not after ``upto``, when given), recomputes every report month those rows
-    touch from all rows of that month, and replaces just those month partitions
-    (months keep the stored table at a few dozen partitions per year instead of one
-    per day).  A month that no longer has report rows gets one marker row with
-    present = false.
-    The watermark is written after the report, so a run stopped in between is
-    simply redone: recomputing a whole date is idempotent, nothing is lost and
-    nothing is counted twice.
+    The element's value rows are counted and digested per month of last update - one
+    scan and no join - and compared with the marks stored beside the report.  Months
+    that differ are recomputed from all their rows and replaced, so new, backfilled,
+    corrected and removed values all take effect; a correction that moves a value to
+    another month changes both.  A month's mark is written in the same partition as its
+    rows, so a run stopped midway leaves every month either old or new, and the next run
+    takes up the rest.
     """
     spark = tables.trackedentitydatavalue.sparkSession
-    old = read_watermark(spark, store)
-    values = tables.trackedentitydatavalue.where(F.col("dataelementid") == F.lit(element_id))
-    visible = values.where(F.col("lastupdated").isNotNull())
-    if upto is not None:
-        visible = visible.where(F.col("lastupdated") <= ntz_literal(upto))
-    changed = visible if old is None else visible.where(F.col("lastupdated") > ntz_literal(old))
-    new = changed.agg(F.max("lastupdated")).first()[0]
-    if new is None:
-        return old
-    month = F.trunc(F.col("lastupdated").cast("date"), "month")
-    touched = changed.select(month.alias("report_month")).distinct().checkpoint(eager=True)
-    first = touched.agg(F.min("report_month")).first()[0]
-    scoped = tables.replace(
-        trackedentitydatavalue=visible.where(F.col("lastupdated") >= ntz_literal(first)).join(
-            # Report months are calendar months, so this list is small by construction.
-            F.broadcast(touched.select(F.col("report_month").alias("_month"))),
-            month == F.col("_month"),
-            "left_semi",
-        )
+    checkpoint_dir(spark)
+    month = month_start("lastupdated")
+    values = tables.trackedentitydatavalue.where((F.col("dataelementid") == F.lit(element_id)) & F.col("lastupdated").isNotNull())
+    digest = F.xxhash64("programstageinstanceid", "value", "lastupdated").cast("decimal(20,0)")
+    present = values.groupBy(month.alias("report_month")).agg(
+        F.count(F.lit(1)).alias("value_rows"), F.sum(digest).cast("decimal(38,0)").alias("value_digest")
     )
-    rows = (
-        household_report(scoped, element_id, AllTime())
-        .withColumn("report_month", F.trunc("report_date", "month"))
-        .withColumn("present", F.lit(True))
+    marks = _stored_report(spark, store).where(F.col("value_rows").isNotNull()).select(
+        "report_month", F.col("value_rows").alias("_rows"), F.col("value_digest").alias("_digest")
     )
-    markers = touched.join(rows.select("report_month").distinct(), "report_month", "left_anti").select(
-        *[F.lit(None).cast("date" if k == "report_date" else "string").alias(k) for k in REPORT_KEYS],
-        F.lit(None).cast("double").alias("amount"),
-        "report_month",
-        F.lit(False).alias("present"),
+    none = F.lit(0).cast("decimal(38,0)")
+    changed = (
+        present.join(marks, "report_month", "full")
+        .select(
+            "report_month",
+            F.coalesce("value_rows", F.lit(0)).alias("value_rows"),
+            F.coalesce("value_digest", none).alias("value_digest"),
+            "_rows",
+            "_digest",
+        )
+        .where(~(F.col("value_rows").eqNullSafe(F.col("_rows")) & F.col("value_digest").eqNullSafe(F.col("_digest"))))
+        .drop("_rows", "_digest")
+        .checkpoint(eager=True)
     )
-    merged = rows.unionByName(markers).checkpoint(eager=True)
-    overwrite_partitions(merged, _report_path(store), ["report_month"])
-    spark.createDataFrame([(new,)], WATERMARK_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-        _watermark_path(store)
+    months = changed.agg(F.count(F.lit(1)).alias("n"), F.min("report_month").alias("first")).first()
+    if not months["n"]:
+        return 0
+    scoped = values.where(F.col("lastupdated") >= ntz_literal(months["first"])).join(
+        # Calendar months, so this list is small by construction.
+        F.broadcast(changed.select(F.col("report_month").alias("_month"))),
+        month == F.col("_month"),
+        "left_semi",
     )
-    return new
+    rows = household_report(tables.replace(trackedentitydatavalue=scoped), element_id, AllTime())
+    rows = rows.withColumn("report_month", month_start("report_date"))
+    merged = rows.unionByName(changed, allowMissingColumns=True)
+    overwrite_partitions(merged.select(*REFRESHED_SCHEMA.fieldNames()), store, ["report_month"])
+    return months["n"]

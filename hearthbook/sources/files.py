@@ -22,16 +22,9 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-# Stored schema per table location, read once per process: inferring a Parquet
-# schema runs a small Spark job, which every report would otherwise repeat.
-_stored_schemas: dict[str, dict] = {}
-
-
 def stored_schema(spark: SparkSession, path: str) -> dict:
     """Column name (lower case) -> type as stored in the files at ``path``."""
-    if path not in _stored_schemas:
-        _stored_schemas[path] = {f.name.lower(): f.dataType for f in spark.read.parquet(path).schema.fields}
-    return _stored_schemas[path]
+    return {f.name.lower(): f.dataType for f in spark.read.parquet(path).schema.fields}
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:

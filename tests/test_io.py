@@ -16,6 +16,7 @@ from hearthbook.sources.files import SchemaMismatch, load_case_tables, read_case
 from hearthbook.sources.jdbc import JdbcSource
 from hearthbook.streaming import live
 from tests.compare import assert_same_rows
+from tests.edge_cases import edge_tables
 
 
 @pytest.fixture(scope="module")
@@ -42,20 +43,70 @@ def test_missing_or_retyped_column_fails(spark, sf001, scratch_dir):
         read_table(spark, scratch_dir + "/retyped.parquet", "dataelement")
 
 
+def test_a_rewritten_snapshot_is_checked_again(spark, sf001, scratch_dir):
+    target = scratch_dir + "/dataelement.parquet"
+    src = spark.read.parquet(os.path.join(sf001, "dataelement.parquet"))
+    src.write.parquet(target)
+    assert read_table(spark, target, "dataelement").count() == src.count()
+    src.drop("valuetype").write.mode("overwrite").parquet(target)
+    with pytest.raises(SchemaMismatch, match="valuetype"):
+        read_table(spark, target, "dataelement")
+
+
+def _assert_refreshed(tables, store):
+    spark = tables.trackedentitydatavalue.sparkSession
+    full = reports.household_report(tables, SAVING, AllTime())
+    assert_same_rows(snapshots.read_refreshed_report(spark, store).collect(), full.collect(), "refreshed")
+
+
 def test_refresh_in_runs_equals_full_report_and_restarts(tables, scratch_dir, spark):
     store = scratch_dir + "/store"
-    cutoffs = [dt.datetime(2017, 3, 1), dt.datetime(2019, 7, 1)]
-    for c in cutoffs:
-        snapshots.refresh_report(tables, store, SAVING, upto=c)
-    # A run that stops after writing the report but before the watermark is redone.
-    watermark = snapshots.read_watermark(spark, store)
-    snapshots.refresh_report(tables, store, SAVING)
-    spark.createDataFrame([(watermark,)], snapshots.WATERMARK_SCHEMA).write.mode("overwrite").parquet(store + "/watermark")
-    snapshots.refresh_report(tables, store, SAVING)
-    snapshots.refresh_report(tables, store, SAVING)
-    stored = snapshots.read_refreshed_report(spark, store)
-    full = reports.household_report(tables, SAVING, AllTime())
-    assert_same_rows(stored.collect(), full.collect(), "refreshed")
+    values = tables.trackedentitydatavalue
+    for cutoff in (dt.datetime(2017, 3, 1), dt.datetime(2019, 7, 1)):
+        seen = tables.replace(trackedentitydatavalue=values.where(F.col("lastupdated") <= F.lit(cutoff.isoformat(" ")).cast("timestamp_ntz")))
+        assert snapshots.refresh_report(seen, store) > 0
+        _assert_refreshed(seen, store)
+    assert snapshots.refresh_report(tables, store) > 0
+    _assert_refreshed(tables, store)
+    assert snapshots.refresh_report(tables, store) == 0
+
+
+def test_refresh_follows_corrected_backfilled_and_removed_values(spark, scratch_dir):
+    # Made-up changes to the hand-written values: one saving is corrected in a later month,
+    # one is entered late with an old date, and the only saving of December is removed.
+    store = scratch_dir + "/store"
+    before = edge_tables(spark, [(106, 2677, "3", "2018-05-02 10:00:00")])
+    snapshots.refresh_report(before, store)
+    _assert_refreshed(before, store)
+    values = edge_tables(spark, [(106, 2677, "4", "2018-07-09 10:00:00"), (110, 2677, "1", "2016-02-03 10:00:00")])
+    after = values.replace(trackedentitydatavalue=values.trackedentitydatavalue.where("programstageinstanceid <> 300"))
+    assert snapshots.refresh_report(after, store) == 4
+    _assert_refreshed(after, store)
+    days = {(r["report_date"], r["amount"]) for r in snapshots.read_refreshed_report(spark, store).collect()}
+    assert (dt.date(2018, 7, 9), 4.0) in days and (dt.date(2016, 2, 3), 1.0) in days
+    assert not days & {(dt.date(2018, 5, 2), 3.0), (dt.date(2018, 12, 31), 12.0)}
+    assert snapshots.refresh_report(after, store) == 0
+
+
+def test_snapshot_of_a_year_that_lost_its_rows_is_emptied(spark, scratch_dir):
+    # Made-up malformed amount in 2017, which a rerun of 2018 must not read.
+    path = scratch_dir + "/snap"
+    tables = edge_tables(spark)
+    snapshots.write_report_snapshots(tables, path)
+    changed = edge_tables(spark, [(101, 2677, "ten", "2017-05-01 00:00:00")])
+    no_loans = changed.replace(trackedentitydatavalue=changed.trackedentitydatavalue.where("dataelementid <> 2673"))
+    table = snapshots.write_report_snapshots(no_loans, path, years=[2018])
+    assert {(r["measure"], r["year"], r["amount"]) for r in table.collect()} == {
+        ("saving", 2018, a) for a in (20.0, 2.0, 0.4, 1000.0, 12.0)
+    } | {("saving", 2019, 7.0)}
+
+
+def test_stored_reports_of_an_empty_value_table_are_empty(spark, scratch_dir):
+    tables = edge_tables(spark)
+    empty = tables.replace(trackedentitydatavalue=tables.trackedentitydatavalue.limit(0))
+    assert snapshots.write_report_snapshots(empty, scratch_dir + "/snap").count() == 0
+    assert snapshots.refresh_report(empty, scratch_dir + "/store") == 0
+    assert snapshots.read_refreshed_report(spark, scratch_dir + "/store").count() == 0
 
 
 def test_snapshot_rewrites_only_chosen_years(tables, scratch_dir):
@@ -75,17 +126,35 @@ def test_stream_resumes_from_checkpoint(spark, tables, sf001, scratch_dir):
     early = values.where(F.col("created") < F.lit("2019-01-01").cast("timestamp_ntz"))
     late = values.where(~(F.col("created") < F.lit("2019-01-01").cast("timestamp_ntz")) | F.col("created").isNull())
     early.write.parquet(landing + "/batch=1")
-    table, ckpt = scratch_dir + "/table", scratch_dir + "/ckpt"
+    folder = scratch_dir + "/stream"
     stream = live.value_stream(spark, landing)
-    live.start(live.daily_savings_stream(tables, stream), table, ckpt, available_now=True).awaitTermination()
+    live.start(stream, live.daily_savings_writer(tables, folder), folder, available_now=True).awaitTermination()
     late.write.parquet(landing + "/batch=2")
     stream = live.value_stream(spark, landing)
-    live.start(live.daily_savings_stream(tables, stream), table, ckpt, available_now=True).awaitTermination()
-    current = live.current_rows(spark, table, REPORT_KEYS).select(*REPORT_KEYS, "saving_amount")
+    live.start(stream, live.daily_savings_writer(tables, folder), folder, available_now=True).awaitTermination()
+    current = live.read_daily_savings(spark, folder)
     full = reports.household_report(tables, SAVING, AllTime(), amount_name="saving_amount")
     assert_same_rows(current.collect(), full.collect(), "stream")
 
 
+def test_stream_quarantines_replays_and_totals(spark, scratch_dir, monkeypatch):
+    # Made-up unreadable and oversized amounts beside the hand-written values.
+    monkeypatch.setattr(live, "BATCHES_PER_TOTAL", 2)
+    tables = edge_tables(spark, [(101, 2677, "ten", "2018-03-15 12:00:00"), (102, 2677, "1e40", "2018-03-15 12:00:00")])
+    values, write = tables.trackedentitydatavalue, live.daily_savings_writer(tables, scratch_dir)
+    early = values.where("lastupdated < timestamp_ntz'2018-03-10'")
+    late = values.where("lastupdated >= timestamp_ntz'2018-03-10' or lastupdated is null")
+    for batch_id, batch in enumerate([early, late, values.limit(0), late]):
+        write(batch, batch_id)
+    write(values.limit(0), 3)  # a replayed batch replaces what it wrote before
+    quarantined = spark.read.parquet(scratch_dir + "/quarantine")
+    assert sorted(r["value"] for r in quarantined.where("batch_id = 1").collect()) == ["1e40", "ten"]
+    full = reports.household_report(edge_tables(spark), SAVING, AllTime(), amount_name="saving_amount")
+    assert_same_rows(live.read_daily_savings(spark, scratch_dir).collect(), full.collect(), "stream")
+    totals = spark.read.parquet(scratch_dir + "/table").where("batch_id = 3")
+    assert totals.count() == full.count() and totals.where("not whole").count() == 0
+
+
 def test_jdbc_settings_come_from_the_environment(monkeypatch):
     # Made-up connection settings for the test.
     monkeypatch.setenv("HEARTHBOOK_JDBC_URL", "jdbc:postgresql://db.example/cases")
@@ -137,9 +206,9 @@ def test_stream_runs_with_the_recommended_settings(spark, tables, sf001, scratch
         for k, v in RECOMMENDED_CONF.items():
             spark.conf.set(k, v)
         stream = live.value_stream(spark, sf001, "trackedentitydatavalue.parquet")
-        table = scratch_dir + "/arrivals"
-        live.start(live.value_arrivals_stream(stream), table, scratch_dir + "/ck", available_now=True).awaitTermination()
-        total = live.current_rows(spark, table, ["window_start", "dataelementid"]).agg(F.sum("values")).first()[0]
+        folder = scratch_dir + "/arrivals"
+        live.start(stream, live.value_arrivals_writer(folder), folder, available_now=True).awaitTermination()
+        total = live.read_value_arrivals(spark, folder).agg(F.sum("values")).first()[0]
         assert total == tables.trackedentitydatavalue.count()
     finally:
         for k, v in saved.items():

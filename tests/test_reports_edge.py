@@ -7,8 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from hearthbook.operators import ordering
 from hearthbook.operators.views import View
-from hearthbook.plans import reports, views
+from hearthbook.plans import analytics, reports, views
 from hearthbook.schemas import REPORT_KEYS
 from hearthbook.sinks import export
 from tests.compare import assert_same_rows
@@ -89,6 +90,37 @@ def test_export_writes_visible_nulls_and_full_digits(spark, tables, scratch_dir)
     assert not any("E10" in line for line in lines)
 
 
+def test_export_keeps_awkward_text(spark, scratch_dir):
+    # Made-up PSNP numbers with characters that CSV files treat specially.
+    tables = edge_tables(spark)
+    odd = {"007": 'a "quoted", one', "B-1": "two\nlines"}
+    values = tables.trackedentityattributevalue.replace(odd, subset="value")
+    report = reports.savings_by_year(tables.replace(trackedentityattributevalue=values), 2018)
+    rows = export.export_view(report, scratch_dir)
+    back = export.read_export(spark, scratch_dir, export.export_schema("saving_amount"))
+    want = [tuple(odd.get(v, v) for v in r) for r in SAVINGS_2018]
+    assert [tuple(r) for r in rows.collect()] == want
+    assert_same_rows(back.collect(), want, "read back")
+    text = "\n".join(r["value"] for r in spark.read.text(scratch_dir).collect())
+    assert '"a ""quoted"", one"' in text
+
+
+def test_shallow_and_deep_pages_agree(tables, monkeypatch):
+    report = reports.savings_by_year(tables, 2018)
+    shallow = views.page_view(report, 2, 2).collect()
+    monkeypatch.setattr(ordering, "TOP_K_LIMIT", 0)
+    assert views.page_view(report, 2, 2).collect() == shallow
+    assert [r["position"] for r in shallow] == [3, 4]
+
+
+def test_top_households_are_ranked_by_report_detail(spark):
+    # Household 3 is placed twice, so its 6 counts twice; household 5 has no PSNP row.
+    top = analytics.top_saving_households_per_region(edge_tables(spark), 2018, k=3).collect()
+    assert [tuple(r) for r in sorted(top, key=lambda r: r["rank"])] == [
+        ("Reg", 1, 1, "007", 1015.4), ("Reg", 2, 3, "B-1", 12.0), ("Reg", 3, 2, "007", 5.0)
+    ]
+
+
 def test_search(tables):
     found = views.view_apply(reports.savings_by_year(tables, 2018), View(search="alpha 007"))
     assert_same_rows([tuple(r)[1:] for r in found.collect()], expected(1, 3, 4))
