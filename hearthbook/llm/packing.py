@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import heapq
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -38,7 +39,13 @@ class _TokenBytes(dict):
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         self.tokenizer = Tokenizer.from_file(path)
-        self.as_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        normalizer = self.tokenizer.normalizer
+        self.folds_case = normalizer is not None and normalizer.normalize_str("A") == "a"
+
+    def words(self, text: str | None) -> list[bytes]:
+        """The text's words; A-Z are lower-cased if the tokenizer does so, as fewer words then differ."""
+        found = (text or "").encode()
+        return (found.lower() if self.folds_case else found).split()
 
     def learn(self, words: list[bytes]) -> None:
         new = list(set(words).difference(self))
@@ -48,7 +55,7 @@ class _TokenBytes(dict):
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
             for word, found in zip(part, self.tokenizer.encode_batch(list(map(bytes.decode, part)), add_special_tokens=False)):
-                self[word] = b"".join(map(self.as_bytes.__getitem__, found.ids))
+                self[word] = array("I", found.ids).tobytes()
 
 
 @lru_cache(1)
@@ -92,7 +99,7 @@ def token_pieces(
         for batch in batches:
             for part in slices(batch, "text"):
                 rows, starts, lengths, totals, ids = [], [], [], [], []
-                texts = [(t or "").encode().split() for t in part.column("text").to_pylist()]
+                texts = [known.words(t) for t in part.column("text").to_pylist()]
                 known.learn([w for words in texts for w in words])
                 for row, words in enumerate(texts):
                     whole = b"".join(map(known.__getitem__, words)) + last
