@@ -7,9 +7,11 @@ drawn.  Two texts then agree in a register with a chance equal to their probabil
 Jaccard similarity.  Bands of registers give candidates, and candidates are compared by
 the exact Jaccard similarity of their shingles.
 
-Equal texts are compared as one.  In a band's bucket every text is compared with two leaders,
-not with all others; later passes draw new leaders for buckets whose members are still in
-different groups, until that links nothing more.
+Equal texts are compared as one.  In a band's bucket every text is first compared with two
+leaders; later passes draw new leaders for buckets whose members are still in different
+groups, until that links nothing more.  This joins large groups at little cost.  Buckets that
+still hold several groups are then compared in full, block by block, so that all texts that
+share a bucket are either in one group or known to be too different.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.llm.graphs import components
@@ -27,6 +29,9 @@ from hearthbook.llm.tables import stored
 from hearthbook.llm.words import FOLDED_CODES, RUN_BASE, mixed, run_hashes, slices, split_words
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+# Blocks of a bucket hold about this many texts and bytes of shingles, which bounds a task's memory.
+BLOCK_TEXTS = 1000
+BLOCK_BYTES = 4 << 20
 
 
 def shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,6 +116,73 @@ def jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
+def _links_of_blocks(similarity: float):
+    """Pairs of components that a pair of blocks links, from rows (x, y, block, component, shingles)."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        block = table.column("block").to_numpy()
+        component = table.column("component").to_numpy()
+        sets = [np.frombuffer(s, np.uint32) for s in table.column("shingles").to_pylist()]
+        sizes = np.array([len(s) for s in sets])
+        known, number = np.unique(np.concatenate(sets), return_inverse=True)
+        ends = np.cumsum(sizes)
+        x, y = table.column("x")[0].as_py(), table.column("y")[0].as_py()
+        left, right = np.flatnonzero(block == x), np.flatnonzero(block == y)
+        links: set[tuple[int, int]] = set()
+        if len(left) and len(right):
+            others = np.concatenate([number[ends[i] - sizes[i] : ends[i]] for i in right])
+            starts = np.cumsum(sizes[right]) - sizes[right]
+            held = np.zeros(len(known), np.int32)
+            for i in left:
+                own = number[ends[i] - sizes[i] : ends[i]]
+                held[own] = 1
+                common = np.add.reduceat(held[others], starts)
+                held[own] = 0
+                alike = common / (sizes[i] + sizes[right] - common) >= similarity
+                met = np.unique(component[right[alike & (component[right] != component[i])]])
+                links.update((min(c, int(component[i])), max(c, int(component[i]))) for c in met.tolist())
+        low, high = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(low, pa.int64()), "b": pa.array(high, pa.int64())})
+
+    return compare
+
+
+def _remaining_links(buckets: DataFrame, groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between components, from all pairs of texts that share a bucket but no component.
+
+    The largest component of a bucket is not compared with itself, so one large group
+    beside a few other texts costs no more than its size.
+    """
+    placed = buckets.join(groups, "node").join(sets.select("node", F.length("shingles").alias("bytes")), "node")
+    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
+    largest = F.max(F.struct("n", "component", "bytes"))
+    mixed_buckets = (
+        parts.groupBy("bucket").agg(largest.alias("main"), F.sum("n").alias("n"), F.sum("bytes").alias("bytes"))
+        .where("n > main.n and n > 3")  # the two leaders of three texts or fewer have met all others
+        .select("bucket", F.col("main.component").alias("main"),
+                _blocks(F.col("main.n"), F.col("main.bytes")).alias("main_blocks"),
+                _blocks(F.col("n") - F.col("main.n"), F.col("bytes") - F.col("main.bytes")).alias("other_blocks"))
+    )
+    # Blocks of the other components come first, then those of the largest.
+    is_main = F.col("component") == F.col("main")
+    by_hash = F.xxhash64("node", "bucket")
+    block = F.when(is_main, F.col("other_blocks") + F.pmod(by_hash, "main_blocks")).otherwise(F.pmod(by_hash, "other_blocks"))
+    last = F.when(is_main, F.col("other_blocks")).otherwise(F.col("other_blocks") + F.col("main_blocks")) - 1
+    dealt = (
+        buckets.join(groups, "node").join(mixed_buckets, "bucket")
+        .select("bucket", "node", "component", block.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other"))
+        .select("bucket", "node", "component", "block", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
+    )
+    return (
+        dealt.join(sets, "node").select("bucket", "x", "y", "block", "component", "shingles")
+        .groupBy("bucket", "x", "y").applyInArrow(_links_of_blocks(similarity), "a long, b long").distinct()
+    )
+
+
+def _blocks(texts: Column, size: Column) -> Column:
+    return F.greatest(F.ceil(texts / BLOCK_TEXTS), F.ceil(size / BLOCK_BYTES))
+
+
 def near_duplicate_groups(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, similarity: float = 0.8, bands: int = 26, band_rows: int = 6
 ) -> DataFrame:
@@ -134,6 +206,13 @@ def near_duplicate_groups(
 
     compared = F.pandas_udf(jaccard, "double")
     groups = buckets.select("node").distinct().withColumn("component", F.col("node"))
+
+    def joined(links: DataFrame) -> DataFrame:
+        merged = components(links).toDF("component", "merged")
+        return stored(
+            groups.join(merged, "component", "left").select("node", F.coalesce("merged", "component").alias("component")), "groups"
+        )
+
     tested = None
     turn = 0
     while True:
@@ -161,11 +240,11 @@ def near_duplicate_groups(
         if new.isEmpty():
             break
         tested = judged.select("a", "b") if tested is None else tested.union(judged.select("a", "b"))
-        merged = components(new).toDF("component", "merged")
-        groups = stored(
-            groups.join(merged, "component", "left").select("node", F.coalesce("merged", "component").alias("component")), "groups"
-        )
+        groups = joined(new)
         turn += 1
+    rest = stored(_remaining_links(buckets, groups, sets, similarity), "remaining-links")
+    if not rest.isEmpty():
+        groups = joined(rest)
 
     smallest = rows.groupBy("content").agg(F.min("doc_id").alias("first_id")).join(groups.withColumnRenamed("node", "content"), "content", "left")
     smallest = smallest.withColumn("component", F.coalesce("component", "content"))
