@@ -32,6 +32,8 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 # Blocks of a bucket hold about this many texts and bytes of shingles, which bounds a task's memory.
 BLOCK_TEXTS = 1000
 BLOCK_BYTES = 4 << 20
+# What a shingle weighs more than 1 at most, however often it is repeated.
+REPEAT_WEIGHT = 0.001
 
 
 def shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,8 +82,8 @@ def _signatures(width: int, bands: int, band_rows: int):
         for batch in batches:
             for part in slices(batch, "text"):
                 row, found, times = shingles(part.column("text"), width)
-                signature = prob_minhash(row, found, 1 + np.log(times), part.num_rows, bands * band_rows)
-                # Repeats weigh little, so the similarity stays close to that of plain sets.
+                # Pairs are judged as plain sets, so repeats may hardly weigh more.
+                signature = prob_minhash(row, found, 1 + REPEAT_WEIGHT * (1 - 1 / times), part.num_rows, bands * band_rows)
                 keys = run_hashes(signature.ravel(), np.arange(0, signature.size, band_rows), band_rows, RUN_BASE)
                 keys = mixed(keys.reshape(-1, bands) + np.arange(bands, dtype=np.uint64) * GOLDEN)
                 filled = np.bincount(row, minlength=part.num_rows) > 0
