@@ -30,7 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
     groups = near_duplicates.near_duplicate_groups(docs)
-    firsts = groups.groupBy("group_id").agg(F.min(F.struct("doc_id", "content")).alias("first"))
+    firsts = groups.groupBy("component").agg(F.min(F.struct("doc_id", "content")).alias("first"))
     firsts = firsts.select(F.col("first.doc_id").alias("_id"), F.col("first.content").alias("_content"))
     keyed = docs.withColumn("_text", F.xxhash64(F.coalesce("text", F.lit(""))))
     kept = keyed.join(firsts, _same("doc_id", "_id") & (F.col("_text") == F.col("_content")), "left_semi")

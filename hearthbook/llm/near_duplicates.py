@@ -190,8 +190,9 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Group documents that are linked by near or exact equality.
 
-    Returns one row per input row: doc_id, content (hash of its text) and group_id, the
-    smallest doc_id of its group.  Two texts are linked when the Jaccard similarity of
+    Returns one row per input row: doc_id, content (hash of its text), group_id, the
+    smallest doc_id of its group, and component, which tells groups apart even where ids are
+    null or repeated.  Two texts are linked when the Jaccard similarity of
     their ``width``-word shingles (A-Z lower-cased) is at least ``similarity``.  Null and
     empty texts count as equal; texts of white space alone are linked to equal texts only.
     """
@@ -251,5 +252,5 @@ def near_duplicate_groups(
     smallest = rows.groupBy("content").agg(F.min("doc_id").alias("first_id")).join(groups.withColumnRenamed("node", "content"), "content", "left")
     smallest = smallest.withColumn("component", F.coalesce("component", "content"))
     named = smallest.groupBy("component").agg(F.min("first_id").alias("group_id"))
-    members = smallest.join(named, "component").select("content", "group_id")
-    return rows.select("doc_id", "content").join(members, "content").select("doc_id", "content", "group_id")
+    members = smallest.join(named, "component").select("content", "group_id", "component")
+    return rows.select("doc_id", "content").join(members, "content").select("doc_id", "content", "group_id", "component")
