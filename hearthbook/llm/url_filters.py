@@ -5,7 +5,8 @@ pages among the host's labelled pages, shrunk towards its registered domain, whi
 shrunk towards its suffix, which is shrunk towards the whole table (beta-binomial, with
 the strength of each prior estimated from the spread between siblings).  A host is
 blocked only when even the upper bound of its share of good pages is low, so hosts with
-few labels follow their relatives and unknown ones are allowed.
+few labels follow their relatives.  A host without labels is judged by its registered
+domain, else by its suffix, and allowed where those have no labels either.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthbook.llm.tables import stored
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _AUTHORITY_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
@@ -63,34 +66,58 @@ def _shrunk(counts: DataFrame, parent: Column) -> DataFrame:
     )
 
 
+def _suffix(host: Column, suffix_labels: int) -> Column:
+    return F.substring_index(host, ".", -suffix_labels)
+
+
+def _domain(host: Column, suffix_labels: int) -> Column:
+    return F.substring_index(host, ".", -suffix_labels - 1)
+
+
 def host_reputation(labelled: DataFrame, suffix_labels: int = 1) -> DataFrame:
-    """Posterior share of good pages by host, from rows (host, good between 0 and 1).
+    """Posterior share of good pages by host, domain and suffix, from rows (host, good between 0 and 1).
 
-    Returns host, n, share and upper, the mean plus two posterior standard deviations.
-    ``suffix_labels`` is the number of labels in a public suffix (1 for com, 2 for co.uk).
+    Returns level (host, domain or suffix), name, n, share and upper, the mean plus two
+    posterior standard deviations.  ``suffix_labels`` is the number of labels in a public
+    suffix (1 for com, 2 for co.uk).
     Rows with a null or empty host or a null outcome are left out.
     """
     by_host = labelled.where("host <> '' and good is not null").groupBy("host").agg(F.sum("good").alias("good"), F.count("*").alias("n"))
-    hosts = by_host.withColumn("suffix", F.substring_index("host", ".", -suffix_labels)).withColumn(
-        "domain", F.substring_index("host", ".", -suffix_labels - 1)
-    )
+    hosts = by_host.withColumn("suffix", _suffix(F.col("host"), suffix_labels)).withColumn("domain", _domain(F.col("host"), suffix_labels))
     total = hosts.agg(F.sum("good").alias("good"), F.sum("n").alias("n")).first()
     overall = F.lit(float(total["good"]) / total["n"] if total["n"] else 0.5)
     sums = F.sum("good").alias("good"), F.sum("n").alias("n")
-    suffixes = _shrunk(hosts.groupBy("suffix").agg(*sums), overall).select("suffix", F.col("share").alias("above"))
-    domains = hosts.groupBy("suffix", "domain").agg(*sums).join(suffixes, "suffix")
-    domains = _shrunk(domains, F.col("above")).select("domain", F.col("share").alias("above"))
-    known = _shrunk(hosts.join(domains, "domain"), F.col("above"))
+    suffixes = _shrunk(hosts.groupBy("suffix").agg(*sums), overall)
+    domains = hosts.groupBy("suffix", "domain").agg(*sums).join(suffixes.select("suffix", F.col("share").alias("above")), "suffix")
+    domains = _shrunk(domains, F.col("above"))
+    known = _shrunk(hosts.join(domains.select("domain", F.col("share").alias("above")), "domain"), F.col("above"))
     spread = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("seen") + 1))
-    return known.select("host", "n", "share", F.least(F.lit(1.0), F.col("share") + 2 * spread).alias("upper"))
+    upper = F.least(F.lit(1.0), F.col("share") + 2 * spread).alias("upper")
+    levels = [t.select(F.lit(level).alias("level"), F.col(level).alias("name"), "n", "share", upper)
+              for level, t in (("host", known), ("domain", domains), ("suffix", suffixes))]
+    return stored(levels[0].union(levels[1]).union(levels[2]), "reputation")
+
+
+def _reputation_of_hosts(hosts: DataFrame, reputation: DataFrame, suffix_labels: int) -> DataFrame:
+    """Rows (_host, reputation, _upper) for each different host that it, its domain or its suffix has labels for."""
+
+    def at(level: str) -> DataFrame:
+        return reputation.where(F.col("level") == level).select(F.col("name").alias(f"_{level}"), F.struct("share", "upper").alias(f"_by_{level}"))
+
+    asked = hosts.where("host <> ''").distinct().join(at("host"), F.col("host") == F.col("_host"), "left").drop("_host")
+    asked = asked.withColumn("_domain", _domain(F.col("host"), suffix_labels)).withColumn("_suffix", _suffix(F.col("host"), suffix_labels))
+    found = asked.join(at("domain"), "_domain", "left").join(at("suffix"), "_suffix", "left")
+    nearest = found.select(F.col("host").alias("_host"), F.coalesce("_by_host", "_by_domain", "_by_suffix").alias("_by"))
+    return nearest.where("_by is not null").select("_host", F.col("_by.share").alias("reputation"), F.col("_by.upper").alias("_upper"))
 
 
 def filter_urls(
-    pages: DataFrame, reputation: DataFrame, rules: Sequence[tuple[str, str]], url: str = "url", least_good: float = 0.5
+    pages: DataFrame, reputation: DataFrame, rules: Sequence[tuple[str, str]], url: str = "url", least_good: float = 0.5, suffix_labels: int = 1
 ) -> DataFrame:
-    """Add host, path, rule, verdict and reputation (null where the host has no label).
+    """Add host, path, rule, verdict and reputation.
 
-    Every row is kept.  A null URL, or one without ``://``, has an empty host and path and
+    The reputation is that of the host, else of its domain, else of its suffix, and null
+    where none has a label; ``suffix_labels`` is as in ``host_reputation``.  Every row is kept.  A null URL, or one without ``://``, has an empty host and path and
     is allowed.
     """
     judged = (
@@ -98,7 +125,8 @@ def filter_urls(
         .withColumn("path", path_of(F.col(url)))
         .withColumn("_rule", longest_rule(F.col("host"), F.col("path"), rules))
     )
-    known = reputation.select(F.col("host").alias("_host"), F.col("share").alias("reputation"), F.col("upper").alias("_upper"))
+    # Stored, so that the join with the pages can be split where one host has many of them.
+    known = stored(_reputation_of_hosts(pages.select(host_of(F.col(url)).alias("host")), reputation, suffix_labels), "known-hosts")
     return (
         judged.join(known, F.col("host") == F.col("_host"), "left")
         .withColumn("rule", F.col("_rule.rule"))

@@ -54,16 +54,18 @@ def test_chat_reads_back_what_it_formats(spark):
 
 
 def test_rules_and_reputation(spark):
-    urls = ["http://A.Example.org/es/1?x", "https://example.org/en/12", "x://example.org", None, "no url", "http://bad.net/1", "http://new.bad.net", "http://fine.net/a#b"]
+    urls = ["http://A.Example.org/es/1?x", "https://example.org/en/12", "x://example.org", None, "no url", "http://bad.net/1", "http://new.bad.net", "http://fine.net/a#b", "http://other.net", "http://x.y.bad"]
     pages = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(urls)], "page_id long, url string, note string")
-    labelled = spark.createDataFrame([("bad.net", 0.0)] * 50 + [("fine.net", 1.0)] * 50 + [("", 1.0), (None, 0.0)], "host string, good double")
+    labelled = spark.createDataFrame([("bad.net", 0.0)] * 50 + [("fine.net", 1.0)] * 50 + [(f"h{i}.bad", 0.0) for i in range(50)] + [("", 1.0), (None, 0.0)], "host string, good double")
     rules = [("allow", "org/"), ("block", "example.org/es/")]
     found = {r.page_id: r for r in url_filters.filter_urls(pages, url_filters.host_reputation(labelled), rules).collect()}
-    assert [(found[i].host, found[i].path, found[i].rule, found[i].verdict) for i in range(8)] == [
+    assert [(found[i].host, found[i].path, found[i].rule, found[i].verdict) for i in range(10)] == [
         ("a.example.org", "/es/1", "example.org/es/", "block"), ("example.org", "/en/12", "org/", "allow"),
         ("example.org", "", None, "allow"), ("", "", None, "allow"), ("", "", None, "allow"),
-        ("bad.net", "/1", None, "block"), ("new.bad.net", "", None, "allow"), ("fine.net", "/a", None, "allow"),
+        ("bad.net", "/1", None, "block"), ("new.bad.net", "", None, "block"), ("fine.net", "/a", None, "allow"),
+        ("other.net", "", None, "allow"), ("x.y.bad", "", None, "block"),
     ]
+    assert found[2].reputation is None and found[6].reputation < 0.5 and 0.2 < found[8].reputation < 0.8
     assert url_filters.host_reputation(labelled.limit(0)).count() == 0
 
 
