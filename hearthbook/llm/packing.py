@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -41,11 +42,26 @@ class _TokenBytes(dict):
         self.tokenizer = Tokenizer.from_file(path)
         normalizer = self.tokenizer.normalizer
         self.folds_case = normalizer is not None and normalizer.normalize_str("A") == "a"
+        # Added tokens are looked for before case is folded.
+        added = [re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile(b"|".join(added) or b"(?!)", re.IGNORECASE)
 
     def words(self, text: str | None) -> list[bytes]:
-        """The text's words; A-Z are lower-cased if the tokenizer does so, as fewer words then differ."""
+        """The text's words; ASCII words are lower-cased if the tokenizer does so, as fewer words then differ.
+
+        Words with other letters stay as they are, since composing letters comes before
+        lower-casing, and so do those that an added token is part of in any case.
+        """
         found = (text or "").encode()
-        return (found.lower() if self.folds_case else found).split()
+        if not self.folds_case:
+            return found.split()
+        lower = found.lower().split()
+        special = self.added.search(found) is not None
+        if found.isascii() and not special:
+            return lower
+        return [
+            low if low.isascii() and not (special and self.added.search(low)) else word for word, low in zip(found.split(), lower)
+        ]
 
     def learn(self, words: list[bytes]) -> None:
         new = list(set(words).difference(self))
