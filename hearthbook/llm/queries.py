@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.llm import decontamination, near_duplicates, neighbours, packing, passages, quality, secrets, toxicity, url_filters
+from hearthbook.llm import decontamination, divergence, near_duplicates, neighbours, packing, passages, pieces, quality, resampling, secrets, toxicity, url_filters
 from hearthbook.llm.tables import read_table
 
 URL_RULES = (
@@ -112,3 +112,27 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest of all vectors for every vector whose id is divisible by 20."""
     vectors = neighbours.valid_vectors(read_table(spark, tables_dir, "embeddings"))
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:
+    """Digests of the piece ids of all documents and of the texts decoded from them.
+
+    ``model`` defaults to piece_bpe_32k.model in the folder named by TOKENIZER_DIR.
+    """
+    path = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    decoded = pieces.decode_ids(pieces.encode_texts(docs, path), path)
+    n_tokens = F.expr("length(ids) div 4").alias("n_tokens")
+    return decoded.select("doc_id", n_tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weigh all documents by their likeness to the benchmark and draw a quarter of them."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    drawn = resampling.resample(docs, read_table(spark, tables_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that mark each source."""
+    return divergence.source_divergence(read_table(spark, tables_dir, "documents"))

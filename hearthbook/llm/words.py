@@ -120,6 +120,17 @@ def split_words(column: pa.Array, codes: np.ndarray = CODES) -> Words:
     return Words(data, starts, ends, np.searchsorted(starts, offsets), hashes)
 
 
+def coded_words(texts: pa.Array, gaps: str) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """Words of all texts as a dictionary array, and the row that each word is from.
+
+    A-Z are lower-cased first; ``gaps`` is a pattern (RE2) of what lies between words.
+    """
+    split = pc.split_pattern_regex(pc.ascii_lower(pc.fill_null(texts, "")), gaps)
+    rows, words = pc.list_parent_indices(split), pc.list_flatten(split)
+    real = pc.greater(pc.binary_length(words), 0)  # splitting leaves empty strings at the ends of a text
+    return rows.filter(real).to_numpy(), words.filter(real).dictionary_encode()
+
+
 def run_hashes(hashes: np.ndarray, at: np.ndarray, width: int, base: np.uint64 = RUN_BASE) -> np.ndarray:
     """Hash of the ``width`` words that begin at each index in ``at``."""
     out = np.zeros(len(at), np.uint64)
