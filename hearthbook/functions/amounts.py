@@ -40,18 +40,17 @@ def parse_amount(
 
     Only rows where ``guard`` holds are parsed; others give null, so text stored
     under other measures can never fail a report, whatever order the optimizer
-    evaluates predicates in.  A guarded value that is not a number fails the job with
-    ``strict`` and otherwise becomes null.  A number too large for the type always
-    fails the job, so no real amount is lost unseen.
+    evaluates predicates in.  A guarded value that is not a number, or a number too
+    large for the type, fails the job with ``strict`` and otherwise becomes null.
     """
     text = trimmed(value)
     exact = text.try_cast(AMOUNT_TYPE)
     parsed = F.when(text.rlike(DECIMAL_TEXT) & exact.isNotNull(), exact)
-    refused = text.isNotNull() if strict else text.rlike(DECIMAL_TEXT)
-    parsed = parsed.when(
-        refused,
-        F.raise_error(F.concat(F.lit("amount is not a decimal number in range: '"), _col(value), F.lit("'"))),
-    )
+    if strict:
+        parsed = parsed.when(
+            text.isNotNull(),
+            F.raise_error(F.concat(F.lit("amount is not a decimal number in range: '"), _col(value), F.lit("'"))),
+        )
     return parsed if guard is None else F.when(guard, parsed)
 
 

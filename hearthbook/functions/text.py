@@ -19,12 +19,12 @@ def _col(c: Column | str) -> Column:
 def psnp_clean(value: Column | str) -> Column:
     """One comparable form of a typed PSNP number.
 
-    Trim surrounding white space, upper-case, drop one leading 'PSNP-', trim again;
-    an empty result or a null value gives null.  Leading zeros stay.
+    Trim surrounding white space, upper-case, then drop every 'PSNP-' that the text
+    starts with and the white space behind it; an empty result or a null value gives
+    null.  Leading zeros stay.
     """
     step = F.upper(trimmed(value))
-    step = F.regexp_replace(step, r"^PSNP-", "")
-    step = trimmed(step)
+    step = F.regexp_replace(step, r"^(PSNP-\s*)+", "")
     return F.when(step != "", step)
 
 

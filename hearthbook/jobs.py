@@ -9,6 +9,8 @@ unless an output path is given, and return the stored rows read back.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +21,14 @@ from hearthbook.functions.periods import AllTime, DateRange, Year, in_period, in
 from hearthbook.operators import facts as fact_ops
 from hearthbook.operators import places
 from hearthbook.operators.views import View, apply_view
-from hearthbook.plans import analytics, hierarchy, quality, reports, views
+from hearthbook.plans import analytics, hierarchy, history, identities, lending, quality, reconciliation, reports, retention, sharing, views
 from hearthbook.schemas import LOAN, PSNP_ATTRIBUTE, REPORT_KEYS, SAVING
-from hearthbook.session import job_output_dir
+from hearthbook.session import checkpoint_dir, job_output_dir
 from hearthbook.sinks import export, layout, snapshots, tables as stored
 from hearthbook.sources.files import load_case_tables as _load_case_tables
 from hearthbook.sources.files import read_case_tables
 from hearthbook.sources.jdbc import JdbcSource, read_query, table_row_counts
-from hearthbook.streaming import live
+from hearthbook.streaming import intake, live
 
 # Default date range of the period reports: the first quarter of 2018.
 DEFAULT_START = dt.date(2018, 1, 1)
@@ -398,6 +400,31 @@ def export_loans_period(
     return _export(spark, report, "Vesa Loan Quarterly", view, out)
 
 
+def publish_dashboard_downloads(
+    spark: SparkSession,
+    path: str,
+    year: int = 2018,
+    start: dt.date = DEFAULT_START,
+    end: dt.date = DEFAULT_END,
+    out: str | None = None,
+) -> DataFrame:
+    """Write the four dashboard downloads under their usual names; return a manifest of them.
+
+    Each download is a CSV folder under ``out`` that replaces an earlier run's.  The households
+    are placed once for all four.
+    """
+    t, folder = _tables(spark, path), _out(spark, "publish_dashboard_downloads", out)
+    checkpoint_dir(spark)
+    known = {"dimension": reports.households(t).checkpoint()}
+    downloads = {
+        "Vesa Saving This Year": reports.savings_by_year(t, year, **known),
+        "Vesa Saving Quarterly": reports.savings_by_period(t, start, end, **known),
+        "Vesa Loan This Year": reports.loans_by_year(t, year, **known),
+        "Vesa Loan Quarterly": reports.loans_by_period(t, start, end, **known),
+    }
+    return export.publish(downloads, folder)
+
+
 def view_text_filter(
     spark: SparkSession, path: str, year: int = 2018, column: str = "woreda", term: str = "a"
 ) -> DataFrame:
@@ -573,7 +600,7 @@ def year_over_year_vesa_growth(spark: SparkSession, path: str) -> DataFrame:
     return analytics.year_over_year_vesa_growth(_tables(spark, path))
 
 
-def stratified_household_sample(spark: SparkSession, path: str, fraction: float = 0.1, seed: int = 17) -> DataFrame:
+def stratified_household_sample(spark: SparkSession, path: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """The same share of placed households drawn from every region."""
     return analytics.stratified_household_sample(_tables(spark, path), fraction, seed)
 
@@ -593,6 +620,49 @@ def timestamp_text_prefix_count(spark: SparkSession, path: str, prefix: str = "2
     return analytics.timestamp_text_prefix_count(_tables(spark, path), prefix)
 
 
+def loan_portfolio_aging(spark: SparkSession, path: str, as_of: dt.date = dt.date(2021, 12, 31)) -> DataFrame:
+    """Outstanding loans of each savings group on a day, in total and by age."""
+    return lending.loan_portfolio_aging(_tables(spark, path), as_of)
+
+
+def vesa_cash_book(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly cash book of each savings group with the balance carried forward."""
+    return lending.vesa_cash_book(_tables(spark, path))
+
+
+def restated_savings(
+    spark: SparkSession, path: str, moment: dt.datetime = dt.datetime(2019, 1, 1), year: int = 2018
+) -> DataFrame:
+    """Rows of a year's savings report that have changed since a past moment."""
+    return history.restated_savings(_tables(spark, path), moment, year)
+
+
+def saving_retention_by_cohort(spark: SparkSession, path: str) -> DataFrame:
+    """Share of households still saving in each quarter after they enrolled."""
+    return retention.saving_retention_by_cohort(_tables(spark, path))
+
+
+def household_dropout_risk(
+    spark: SparkSession, path: str, day: dt.date = dt.date(2021, 6, 30), horizon: int = 180
+) -> DataFrame:
+    """Saving households with the learned probability that they stop saving."""
+    return retention.household_dropout_risk(_tables(spark, path), day, horizon)
+
+
+def research_extract(
+    spark: SparkSession, path: str, least_households: int = 10, key: str | None = None, out: str | None = None
+) -> DataFrame:
+    """Store a disguised monthly extract for outside researchers and return it.
+
+    The secret key comes from ``key`` or the environment variable HEARTHBOOK_RESEARCH_KEY.
+    Without one, a new key is drawn and forgotten: the extract is as safe, but its household
+    codes can't be matched with those of any other run.
+    """
+    secret = key or os.environ.get("HEARTHBOOK_RESEARCH_KEY") or secrets.token_hex(32)
+    extract = sharing.research_extract(_tables(spark, path), secret.encode(), least_households)
+    return stored.write_table(extract, _out(spark, "research_extract", out))
+
+
 # ---------------------------------------------------------------------------
 # Data quality
 # ---------------------------------------------------------------------------
@@ -668,6 +738,16 @@ def psnp_normalization(spark: SparkSession, path: str, out: str | None = None) -
     return stored.write_table(quality.psnp_normalization(_tables(spark, path)), _out(spark, "psnp_normalization", out))
 
 
+def household_identity_groups(spark: SparkSession, path: str) -> DataFrame:
+    """Households registered more than once, by shared PSNP number or nearly equal head name."""
+    return identities.household_identity_groups(_tables(spark, path))
+
+
+def report_reconciliation(spark: SparkSession, path: str, element_id: int = SAVING) -> DataFrame:
+    """Every value row of an element by year and outcome: reported, or lost for which reason."""
+    return reconciliation.report_reconciliation(_tables(spark, path), element_id)
+
+
 def numeric_value_quarantine(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Store quarantined and clean numeric values in two tables; return the quarantined."""
     t = _tables(spark, path)
@@ -802,3 +882,12 @@ def streaming_value_arrivals(spark: SparkSession, path: str, out: str | None = N
     values = live.value_stream(spark, _value_landing(path))
     live.start(values, live.value_arrivals_writer(folder), folder, available_now=True).awaitTermination()
     return live.read_value_arrivals(spark, folder)
+
+
+def streaming_value_intake(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Value files arriving in ``path`` without repeats, checked, and bad values set aside."""
+    folder = _out(spark, "streaming_value_intake", out)
+    values = intake.without_repeats(live.value_stream(spark, _value_landing(path)))
+    write = intake.value_intake_writer(_tables(spark, path).dataelement, folder)
+    live.start(values, write, folder, available_now=True).awaitTermination()
+    return intake.read_value_intake(spark, folder)

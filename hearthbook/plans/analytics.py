@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions.amounts import is_decimal_text, parse_amount, trimmed
-from hearthbook.functions.periods import AllTime, Year, date_literal, month_start
+from hearthbook.functions.periods import AllTime, Year, Years, date_literal, month_start
 from hearthbook.operators.facts import link_to_households, measure_values, positive_value_facts
 from hearthbook.operators.medians import group_medians
 from hearthbook.operators.topk import top_k_per_group
@@ -252,7 +252,7 @@ def yearly_totals_by_region(tables: CaseTables, years: Sequence[int] = range(201
     """Total savings per region with one column per year, null in a year without savings."""
     year = F.year("report_date")
     per_household = (
-        saving_facts(tables).where(year.isin(*years))
+        saving_facts(tables, Years(tuple(years)))
         .groupBy("trackedentityinstanceid", year.alias("year")).agg(F.sum("amount").alias("amount"))
     )
     placed = per_household.join(households(tables).select("trackedentityinstanceid", "region"), "trackedentityinstanceid")

@@ -235,10 +235,14 @@ def numeric_value_quarantine(tables: CaseTables) -> DataFrame:
 
 
 def numeric_value_clean(tables: CaseTables) -> DataFrame:
-    """Checked values that are numbers (or null), with the parsed amount."""
+    """Checked values that are numbers (or null), with the parsed amount.
+
+    A number too large for the amount type has no amount, and ``too_large`` marks it.
+    """
     checked = tables.trackedentitydatavalue.join(numeric_elements(tables), "dataelementid", "left_semi")
     ok = checked.where(F.col("value").isNull() | is_decimal_text("value"))
-    return ok.withColumn("amount", trimmed("value").try_cast(AMOUNT_TYPE))
+    parsed = ok.withColumn("amount", trimmed("value").try_cast(AMOUNT_TYPE))
+    return parsed.withColumn("too_large", F.col("value").isNotNull() & F.col("amount").isNull())
 
 
 def data_element_profile(tables: CaseTables) -> DataFrame:

@@ -117,3 +117,4 @@ MEETING_NOTES = 2682
 LOAN_PURPOSE = 2683
 MEETING_DATE = 2684
 PSNP_ATTRIBUTE = 3195
+HEAD_NAME_ATTRIBUTE = 3196
