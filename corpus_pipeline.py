@@ -22,8 +22,7 @@ def _same(left: str, right: str) -> Column:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose toxicity score is at least one half."""
-    labels = read_table(spark, tables_dir, "labels").select(F.col("doc_id").alias("_id"), F.col("toxic").alias("_toxic"))
-    model = toxicity.fit_toxicity(docs.join(labels, F.col("doc_id") == F.col("_id")), toxic="_toxic")
+    model = toxicity.fit_toxicity(docs, read_table(spark, tables_dir, "labels"))
     return toxicity.score_toxicity(docs, model, score="_score").where("_score < 0.5").select(docs.columns)
 
 

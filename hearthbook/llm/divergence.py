@@ -22,15 +22,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.llm.tables import stored
-from hearthbook.llm.words import coded_words, slices
+from hearthbook.llm.words import buffer_of, slices
 
-NOT_A_LETTER = r"[^a-z\x{80}-\x{10FFFF}]+"
+# Every byte as it stands in a term: A-Z in lower case, and a space for other ASCII characters.
+LETTERS = np.array([c | 32 if chr(c).isalpha() else 32 for c in range(128)] + list(range(128, 256)), np.uint8)
 FIRST_PREFIX = 4
 # Surviving prefixes are sent to tasks as a filter of this many bits (8 MB), whatever their number.
 FILTER_BITS = 1 << 26
 COUNTED = "lang string, source string, term binary, whole boolean, docs long, n long"
 
 
+def _terms(texts: pa.Array, longer_than: int) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """Terms of more than ``longer_than`` bytes as a dictionary array, and the row that each is from."""
+    data, offsets = buffer_of(texts)
+    plain = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(LETTERS[data])])
+    split = pc.ascii_split_whitespace(plain)
+    rows, terms = pc.list_parent_indices(split), pc.list_flatten(split)
+    kept = pc.greater(pc.binary_length(terms), longer_than)
+    return rows.filter(kept).to_numpy(), terms.filter(kept).cast(pa.binary()).dictionary_encode()
+
+
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different keys, and which of them each key is."""
     coded = pa.array(keys).dictionary_encode()
@@ -49,18 +60,16 @@ def _surviving(lang: np.ndarray, langs: list[bytes], term: np.ndarray, prefixes:
 
 def _count_slice(part: pa.RecordBatch, length: int, before: int, bits: np.ndarray | None) -> pa.RecordBatch:
     """Documents and occurrences of the slice's terms of up to ``length`` bytes by language and
-    source, and documents of the longer ones' prefixes by language; shorter than ``before`` are done."""
+    source, and documents of the longer ones' prefixes by language; those of up to ``before`` bytes are done."""
     lang, source = part.column("lang").dictionary_encode(), part.column("source").dictionary_encode()
     lang_of, source_of = (c.indices.to_numpy().astype(np.int64) for c in (lang, source))
-    row, words = coded_words(part.column("text"), NOT_A_LETTER)
-    terms = words.dictionary.cast(pa.binary())
+    row, words = _terms(part.column("text"), before)
+    terms = words.dictionary
     size, number = pc.binary_length(terms).to_numpy(), max(len(terms), 1)
     pairs, which = _distinct(row.astype(np.int64) * number + words.indices.to_numpy())
     times = np.bincount(which, minlength=len(pairs))
     row, term = pairs // number, pairs % number
     if bits is not None:
-        kept = size[term] > before
-        row, term, times = row[kept], term[kept], times[kept]
         kept = _surviving(lang_of[row], lang.dictionary.cast(pa.binary()).to_pylist(), term, pc.binary_slice(terms, 0, before), bits)
         row, term, times = row[kept], term[kept], times[kept]
 

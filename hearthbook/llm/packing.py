@@ -15,13 +15,13 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hearthbook.llm.held import held
 from hearthbook.llm.tables import stored
 from hearthbook.llm.words import slices
 
@@ -74,9 +74,8 @@ class _TokenBytes(dict):
                 self[word] = array("I", found.ids).tobytes()
 
 
-@lru_cache(1)
 def _token_bytes(path: str) -> _TokenBytes:
-    return _TokenBytes(path)
+    return held(("tokens", path), lambda: _TokenBytes(path))
 
 
 def cut_points(tokens: int, size: int, halvings: int) -> list[int]:

@@ -13,7 +13,6 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -21,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from hearthbook.llm.held import held
 from hearthbook.llm.words import slices
 
 BLANK = "▁"
 # Segments remembered by a task, and the longest one worth remembering; together they bound its memory.
-MEMO_SEGMENTS = 500_000
+MEMO_SEGMENTS = 300_000
 MEMO_LENGTH = 40
 CHECKED_AT_ONCE = 20_000
 
@@ -159,9 +159,8 @@ class MergeVocabulary:
         return texts
 
 
-@lru_cache(1)
 def _vocabulary(path: str) -> MergeVocabulary:
-    return MergeVocabulary(path)
+    return held(("pieces", path), lambda: MergeVocabulary(path))
 
 
 def _with_column(df: DataFrame, source: str, name: str, kind: T.DataType, convert) -> DataFrame:

@@ -50,7 +50,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").where(~held_out)
-    model = toxicity.fit_toxicity(docs.join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(docs, labels)
     return toxicity.score_toxicity(docs, model, score="score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

@@ -10,7 +10,7 @@ All steps are built-in column functions, so texts never leave the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.llm.tables import stored
@@ -23,70 +23,73 @@ BASE_PATTERNS = (
 )
 # A long token is a candidate when it mixes digits with both cases.
 MIXED = ("mixed", r"[A-Za-z0-9_-]{24,}", 0, 24)
-SPAN = "struct<start:int,rank:int,kind:string,end:int,secret:string>"
+MATCH = "struct<rank:int,nth:int,gap:int,size:int,secret:binary>"
 
 
-def spans_of(text: Column, rank: int, kind: str, pattern: str, group: int, least: int) -> Column:
-    """Places of all matches, in characters, whose secret part is long enough.
+def matches_of(text: Column, rank: int, kind: str, pattern: str, group: int, least: int) -> Column:
+    """All matches of one pattern: the length of the stretch before each, its own length, and a
+    digest of its secret part, null where that is too short.
 
-    Splitting at the pattern gives the stretches between matches, and their lengths with
-    those of the matches give each match's place.
+    Splitting at the pattern gives the stretches between matches.  Running sums of both
+    lengths are the places; a window takes them, which stays linear in long texts.
     """
-    regex = F.lit(pattern)
-    found = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, regex, 0).alias("match"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-
-    def step(acc: Column, x: Column) -> Column:
-        begin = acc["at"] + F.length(x["gap"])
-        end = begin + F.coalesce(F.length(x["match"]), F.lit(0))
-        span = F.struct(
-            begin.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"),
-            F.regexp_extract(x["match"], pattern, group).alias("secret"),
+    gaps = F.transform(F.split(text, pattern, -1), F.length)
+    both = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("match"))
+
+    def described(x: Column, nth: Column) -> Column:
+        secret = F.regexp_extract(x["match"], pattern, group)
+        fits = F.length(secret) >= least
+        if kind == MIXED[0]:
+            fits = fits & secret.rlike("[0-9]") & secret.rlike("[a-z]") & secret.rlike("[A-Z]")
+        return F.struct(
+            F.lit(rank).alias("rank"), nth.alias("nth"), x["gap"].alias("gap"), F.length(x["match"]).alias("size"),
+            F.when(fits, F.unhex(F.sha2(secret, 256))).alias("secret"),
         )
-        return F.struct(end.alias("at"), F.when(x["match"].isNull(), acc["spans"]).otherwise(F.array_append(acc["spans"], span)).alias("spans"))
 
-    all_spans = F.aggregate(found, start, step, lambda acc: acc["spans"])
-    kept = F.filter(all_spans, lambda s: F.length(s["secret"]) >= least)
-    if kind == MIXED[0]:
-        kept = F.filter(kept, lambda s: s["secret"].rlike("[0-9]") & s["secret"].rlike("[a-z]") & s["secret"].rlike("[A-Z]"))
-    return F.when(text.rlike(pattern), kept).otherwise(F.array().cast(f"array<{SPAN}>"))
+    found = F.transform(F.filter(both, lambda x: x["match"].isNotNull()), described)
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{MATCH}>"))
 
 
-def find_secrets(docs: DataFrame, text: str = "text", owner: str = "source", repository: str = "doc_id", example_owners: int = 5) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, text: str = "text", owner: str = "source", repository: str = "doc_id", example_owners: int = 5, example_repositories: int = 100
+) -> DataFrame:
     """Replace the text of each row by ``secrets``, the spans found in it.
 
     Each span has start and end (in characters, end exclusive), kind, owners and
     repositories (how many hold the same secret) and live, true for fewer than
-    ``example_owners`` owners.  Spans are ordered by start, then in the order of the
-    patterns.  All other columns are kept.  Null and empty texts hold no secrets; a null
-    owner or repository counts as none.
+    ``example_owners`` owners and fewer than ``example_repositories`` repositories.  Spans are
+    ordered by start, then in the order of the patterns.  All other columns are kept, but for
+    one named ``secrets``.  Null and empty texts hold no secrets; a null owner or repository
+    counts as none.  Secrets are counted and stored as digests, never as text.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     kinds = [*BASE_PATTERNS, MIXED]
-    spans = F.array_sort(F.concat(*(spans_of(body, i, *kind) for i, kind in enumerate(kinds))))
-    others = [c for c in docs.columns if c != text]
+    others = [c for c in docs.columns if c not in (text, "secrets")]
     found = stored(
         docs.select(
             F.struct(*(F.col(f"`{c}`") for c in others)).alias("row"), F.col(owner).cast("string").alias("owner"),
-            F.col(repository).cast("string").alias("repository"), spans.alias("spans"),
+            F.col(repository).cast("string").alias("repository"),
+            F.concat(*(matches_of(body, i, *kind) for i, kind in enumerate(kinds))).alias("matches"),
             F.monotonically_increasing_id().alias("n"),
         ),
         "secret-candidates",
     )
-    each = found.where(F.size("spans") > 0).select("n", "row", "owner", "repository", F.explode("spans").alias("span"))
-    held = each.select(F.col("span.secret").alias("secret"), "owner", "repository").distinct()
+    each = found.select("n", "owner", "repository", F.inline("matches"))
+    so_far = Window.partitionBy("n", "rank").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
+    placed = each.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far).cast("int")).where("secret is not null")
+    held = placed.select("secret", "owner", "repository").distinct()
     by_owner = held.groupBy("secret", "owner").agg(F.count("repository").alias("repositories"))
     spread = by_owner.groupBy("secret").agg(F.count("owner").alias("owners"), F.sum("repositories").alias("repositories"))
-    judged = each.join(spread, F.col("span.secret") == F.col("secret")).withColumn("live", F.col("owners") < example_owners)
-    result = F.struct("span.start", "span.rank", "span.kind", "span.end", "owners", "repositories", "live")
+    live = (F.col("owners") < example_owners) & (F.col("repositories") < example_repositories)
+    kind = F.element_at(F.array(*(F.lit(k[0]) for k in kinds)), F.col("rank") + 1)
+    span = F.struct((F.col("end") - F.col("size")).alias("start"), "rank", kind.alias("kind"), "end", "owners", "repositories", live.alias("live"))
     listed = (
-        judged.groupBy("n")
-        .agg(F.first("row").alias("row"), F.array_sort(F.collect_list(result)).alias("secrets"))
-        .withColumn("secrets", F.filter("secrets", lambda s: (s["kind"] != MIXED[0]) | s["live"]))
-        .select("row", "secrets")
+        placed.join(spread, "secret").select("n", span.alias("span"))
+        .where((F.col("span.kind") != MIXED[0]) | F.col("span.live"))
+        .groupBy("n").agg(F.array_sort(F.collect_list("span")).alias("secrets"))
     )
-    none = found.where(F.size("spans") == 0).select("row", F.array().cast(listed.schema["secrets"].dataType).alias("secrets"))
-    return listed.unionByName(none).select("row.*", "secrets")
+    none = F.array().cast(listed.schema["secrets"].dataType)
+    return found.select("n", "row").join(listed, "n", "left").select("row.*", F.coalesce("secrets", none).alias("secrets"))
 
 
 def masked(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:

@@ -2,10 +2,10 @@
 
 Two zstandard dictionaries are built from labelled text, one from toxic and one from
 ordinary documents.  A stretch of text that recurs in toxic documents compresses
-better with the first.  Windows are words in pieces of at most eight letters, and a
-window counts as toxic when the toxic dictionary saves at least a calibrated number
-of bytes over the ordinary one.  A logistic curve, fitted on the same labelled rows,
-turns the number and share of such words into a score from 0 to 1.
+better with the first.  Windows are words in pieces of at most eight letters.  A window
+counts as suspect or as toxic when the toxic dictionary saves at least so many bytes over
+the ordinary one; both thresholds are calibrated.  A logistic curve, fitted on the same
+labelled rows, turns the numbers and shares of such words into a score from 0 to 1.
 
 Before compression each letter becomes four arbitrary bytes that depend on it and the two
 letters before it.  One short word is then long enough for a dictionary match to outweigh
@@ -18,7 +18,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,9 +26,12 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthbook.llm.held import held
+
 LETTERS = re.compile(r"[^\W\d_]+")
 PIECE = 8
-MEMO_WORDS = 400_000
+# Words and pieces whose savings a task remembers, which bounds its memory.
+MEMO_WORDS = 150_000
 _WIDE = np.random.Generator(np.random.PCG64(3)).integers(0, 256, (65521, 4), dtype=np.uint8)
 
 
@@ -36,8 +39,8 @@ _WIDE = np.random.Generator(np.random.PCG64(3)).integers(0, 256, (65521, 4), dty
 class ToxicityModel:
     toxic: bytes
     ordinary: bytes
-    saved: int
-    weights: tuple[float, float, float]
+    saved: tuple[int, int]
+    weights: tuple[float, ...]
 
 
 def widened(text: str) -> bytes:
@@ -118,14 +121,15 @@ class _Savings(dict):
         return saved
 
 
-@lru_cache(2)
 def _savings(toxic: bytes, ordinary: bytes) -> _Savings:
-    return _Savings(toxic, ordinary)
+    return held(("toxicity", toxic, ordinary), lambda: _Savings(toxic, ordinary))
 
 
-def _features(hits: np.ndarray, words: np.ndarray) -> np.ndarray:
-    share = hits / np.maximum(words, 1)
-    return np.stack([np.ones(len(hits)), np.log1p(hits), np.log1p(200 * share)], axis=1).astype(float)
+def _features(suspect: np.ndarray, toxic: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Numbers and shares of the words that pass each threshold, on a log scale."""
+    words = np.maximum(words, 1)
+    columns = [f for hits in (suspect, toxic) for f in (np.log1p(hits), np.log1p(200 * hits / words))]
+    return np.stack([np.ones(len(words)), *columns], axis=1).astype(float)
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -138,25 +142,30 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return weights
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic", rows_per_class: int = 3000) -> ToxicityModel:
-    """Fit on at most ``rows_per_class`` labelled rows of each class.
+def _sampled_texts(docs: DataFrame, labels: DataFrame, text: str, doc_id: str, toxic: str, rows_per_class: int) -> dict[int, list[str]]:
+    """At most ``rows_per_class`` different texts of each class, the first in hash order.
 
-    The rows are the first in hash order of their text, so the sample is the same on
-    every run.  Rows with a null label are left out.  With one class only, every text
-    scores near that class.
+    Only ids and hashes are joined with the labels; then the few chosen texts are fetched.
     """
-    rows = labelled.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(toxic).cast("int").alias("toxic"))
-    sample = {
-        label: [
-            r.text
-            for r in rows.where(F.col("toxic") == label)
-            .dropDuplicates(["text"])
-            .orderBy(F.xxhash64("text"), "text")
-            .limit(rows_per_class)
-            .toLocalIterator()
-        ]
-        for label in (0, 1)
-    }
+    whole = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("hash", F.xxhash64("text"))
+    marked = labels.select(F.col(doc_id).alias("id"), F.col(toxic).cast("int").alias("toxic")).where("toxic in (0, 1)")
+    different = whole.select("id", "hash").join(marked, "id").groupBy("toxic", "hash").agg(F.min("id").alias("id"))
+    chosen = reduce(DataFrame.union, [different.where(F.col("toxic") == c).orderBy("hash").limit(rows_per_class) for c in (0, 1)])
+    found: dict[int, dict[int, str]] = {0: {}, 1: {}}
+    for row in whole.join(F.broadcast(chosen), ["id", "hash"]).orderBy("hash").toLocalIterator():
+        found[row.toxic][row.hash] = row.text
+    return {label: list(texts.values()) for label, texts in found.items()}
+
+
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id", toxic: str = "toxic", rows_per_class: int = 3000
+) -> ToxicityModel:
+    """Fit on the texts of at most ``rows_per_class`` labelled rows of each class.
+
+    ``labels`` holds ``doc_id`` and ``toxic``, 0 or 1; other rows are left out.  The sample is
+    the same on every run.  With one class only, every text scores near that class.
+    """
+    sample = _sampled_texts(docs, labels, text, doc_id, toxic, rows_per_class)
     own, other = _contexts(sample[1]), _contexts(sample[0])
     docs = max(1, len(sample[1])), max(1, len(sample[0]))
     telling = _telling(own, docs[0], other, docs[1])
@@ -168,14 +177,16 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic",
     y = np.array([0] * len(sample[0]) + [1] * len(sample[1]))
     saved = [np.array([savings[w] for w in words_of(t)], np.int64) for t in sample[0] + sample[1]]
     sizes = np.array([len(s) for s in saved])
-    best: tuple[float, int, np.ndarray] | None = None
-    for least in range(5, 25):
-        x = _features(np.array([(s >= least).sum() for s in saved]), sizes)
-        weights = _logistic(x, y)
-        p = np.clip(1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))), 1e-9, 1 - 1e-9)
-        loss = -np.mean(np.where(y == 1, np.log(p), np.log(1 - p))) if len(y) else 0.0
-        if best is None or loss < best[0] - 1e-6:
-            best = (loss, least, weights)
+    passing = [np.array([(s >= least).sum() for s in saved]) for least in range(20)]
+    best: tuple[float, tuple[int, int], np.ndarray] | None = None
+    for low in range(1, 10):
+        for high in range(low + 1, 20):
+            x = _features(passing[low], passing[high], sizes)
+            weights = _logistic(x, y)
+            p = np.clip(1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))), 1e-9, 1 - 1e-9)
+            loss = -np.mean(np.where(y == 1, np.log(p), np.log(1 - p))) if len(y) else 0.0
+            if best is None or loss < best[0] - 1e-6:
+                best = (loss, (low, high), weights)
     return ToxicityModel(toxic_dictionary, shared, best[1], tuple(best[2].tolist()))
 
 
@@ -184,14 +195,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", sc
 
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        savings, least = _savings(model.toxic, model.ordinary), model.saved
+        savings, (low, high) = _savings(model.toxic, model.ordinary), model.saved
         weights = np.array(model.weights)
         for texts in batches:
-            hits, sizes = np.zeros(len(texts)), np.zeros(len(texts))
+            suspect, toxic, sizes = np.zeros((3, len(texts)))
             for i, value in enumerate(texts):
                 found = words_of(value)
                 sizes[i] = len(found)
-                hits[i] = sum(s >= least for s in map(savings.__getitem__, found))
-            yield pd.Series(1 / (1 + np.exp(-np.clip(_features(hits, sizes) @ weights, -30, 30))))
+                saved = [s for s in map(savings.__getitem__, found) if s >= low]
+                suspect[i], toxic[i] = len(saved), sum(s >= high for s in saved)
+            yield pd.Series(1 / (1 + np.exp(-np.clip(_features(suspect, toxic, sizes) @ weights, -30, 30))))
 
     return docs.withColumn(score, scored(F.col(text)))

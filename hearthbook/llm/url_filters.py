@@ -82,7 +82,8 @@ def host_reputation(labelled: DataFrame, suffix_labels: int = 1) -> DataFrame:
     suffix (1 for com, 2 for co.uk).
     Rows with a null or empty host or a null outcome are left out.
     """
-    by_host = labelled.where("host <> '' and good is not null").groupBy("host").agg(F.sum("good").alias("good"), F.count("*").alias("n"))
+    named = labelled.where("host <> '' and good is not null")
+    by_host = stored(named.groupBy("host").agg(F.sum("good").alias("good"), F.count("*").alias("n")), "host-outcomes")
     hosts = by_host.withColumn("suffix", _suffix(F.col("host"), suffix_labels)).withColumn("domain", _domain(F.col("host"), suffix_labels))
     total = hosts.agg(F.sum("good").alias("good"), F.sum("n").alias("n")).first()
     overall = F.lit(float(total["good"]) / total["n"] if total["n"] else 0.5)
@@ -117,11 +118,12 @@ def filter_urls(
     """Add host, path, rule, verdict and reputation.
 
     The reputation is that of the host, else of its domain, else of its suffix, and null
-    where none has a label; ``suffix_labels`` is as in ``host_reputation``.  Every row is kept.  A null URL, or one without ``://``, has an empty host and path and
-    is allowed.
+    where none has a label; ``suffix_labels`` is as in ``host_reputation``.  Every row is kept,
+    and earlier columns of the added names are replaced.  A null URL, or one without ``://``,
+    has an empty host and path and is allowed.
     """
     judged = (
-        pages.withColumn("host", host_of(F.col(url)))
+        pages.drop("reputation").withColumn("host", host_of(F.col(url)))
         .withColumn("path", path_of(F.col(url)))
         .withColumn("_rule", longest_rule(F.col("host"), F.col("path"), rules))
     )

@@ -23,12 +23,12 @@ def test_toxicity_separates_held_out_texts(spark):
                 words.insert(rng.randrange(80), rng.choice(["blarghish", "snorfling"]))  # made-up insults
         rows.append((i, " ".join(words), i % 2))
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.fit_toxicity(table.where("doc_id < 300"))
+    model = toxicity.fit_toxicity(table.drop("toxic"), table.where("doc_id < 300").select("doc_id", "toxic"))
     held = table.where("doc_id >= 300").select("doc_id", "text").union(spark.createDataFrame([(-1, None), (-2, "")], "doc_id long, text string"))
     scores = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(held, model).collect()}
     assert scores[-1] == scores[-2] < 0.5
     assert np.mean([(scores[i] >= 0.5) == bool(i % 2) for i in range(300, 400)]) > 0.95
-    toxicity.fit_toxicity(table.limit(0))
+    toxicity.fit_toxicity(table, table.limit(0))
 
 
 def test_quality_learns_without_labels(spark):
