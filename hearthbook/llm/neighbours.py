@@ -18,12 +18,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.llm.tables import stored
 
 CHUNK = 8192
+LARGEST = 1000.0  # part of a shortened vector
 
 
 def valid_vectors(table: DataFrame, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -39,9 +40,17 @@ def valid_vectors(table: DataFrame, vec_id: str = "vec_id", vector: str = "embed
     return rows.where(F.size("vector") == (common["n"] if common else 0))
 
 
-def _short(vectors: pd.Series) -> pd.Series:
-    """Vectors as half-precision bytes, which is enough for choosing candidates."""
-    return pd.Series([np.asarray(v, np.float32).astype(np.float16).tobytes() for v in vectors])
+def _shortened(rows: DataFrame) -> Column:
+    """Vectors as half-precision bytes, which is enough for choosing candidates.
+
+    All are scaled by one factor, which keeps their order and the largest part in range.
+    """
+    largest = rows.agg(F.max(F.array_max(F.transform("vector", lambda x: F.abs(x.cast("double")))))).first()[0] or 1.0
+
+    def short(vectors: pd.Series) -> pd.Series:
+        return pd.Series([(np.asarray(v, np.float64) * (LARGEST / largest)).astype(np.float16).tobytes() for v in vectors])
+
+    return F.pandas_udf(short, "binary")("vector").alias("short")
 
 
 def _with_cells(nodes: DataFrame, cell_size: int, sample_rows: int, seed: int) -> DataFrame:
@@ -164,7 +173,7 @@ def nearest_neighbours(
         rows.select("content", "vec_id").withColumn("n", F.row_number().over(first)).where(F.col("n") <= k + 1)
         .groupBy("content").agg(F.array_sort(F.collect_list("vec_id")).alias("members"))
     )
-    nodes = rows.dropDuplicates(["content"]).select(F.col("content").alias("node"), "vector", F.pandas_udf(_short, "binary")("vector").alias("short"))
+    nodes = rows.dropDuplicates(["content"]).select(F.col("content").alias("node"), "vector", _shortened(rows))
     nodes = stored(nodes, "nodes")
     cells = [stored(_with_cells(nodes.drop("vector"), cell_size, sample_rows, seed), "cells") for seed in (1, 2)]
     graph = stored(_best(cells[0], cells[0], graph_size), "graph")

@@ -73,6 +73,7 @@ def test_neighbours_are_nearly_those_of_a_full_search(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(3000, 16)).astype(np.float32)
     x[100:140] = x[0]  # repeated vectors
+    x[200:206] *= 1e5  # beyond half precision
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(5000, None), (5001, [0.0] * 16), (5002, [float("nan")] * 16), (5003, [1.0, None])]
     vectors = neighbours.valid_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
     found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=10, cell_size=200).toPandas()
