@@ -21,7 +21,9 @@ from hearthbook.functions.periods import AllTime, DateRange, Year, in_period, in
 from hearthbook.operators import facts as fact_ops
 from hearthbook.operators import places
 from hearthbook.operators.views import View, apply_view
-from hearthbook.plans import analytics, hierarchy, history, identities, lending, quality, reconciliation, reports, retention, sharing, views
+from hearthbook.plans import (
+    analytics, feeds, hierarchy, history, identities, impact, lending, maintenance, quality, reconciliation, reports, retention, sharing, views,
+)
 from hearthbook.schemas import LOAN, PSNP_ATTRIBUTE, REPORT_KEYS, SAVING
 from hearthbook.session import checkpoint_dir, job_output_dir
 from hearthbook.sinks import export, layout, snapshots, tables as stored
@@ -625,6 +627,11 @@ def loan_portfolio_aging(spark: SparkSession, path: str, as_of: dt.date = dt.dat
     return lending.loan_portfolio_aging(_tables(spark, path), as_of)
 
 
+def loan_effect_on_savings(spark: SparkSession, path: str, days: int = 180) -> DataFrame:
+    """Savings before and after each household's first loan, beside those of a similar household without one."""
+    return impact.loan_effect_on_savings(_tables(spark, path), days)
+
+
 def vesa_cash_book(spark: SparkSession, path: str) -> DataFrame:
     """Monthly cash book of each savings group with the balance carried forward."""
     return lending.vesa_cash_book(_tables(spark, path))
@@ -637,6 +644,11 @@ def restated_savings(
     return history.restated_savings(_tables(spark, path), moment, year)
 
 
+def value_history(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Store every version of each measurement with the time it was valid."""
+    return stored.write_table(history.value_history(_tables(spark, path)), _out(spark, "value_history", out))
+
+
 def saving_retention_by_cohort(spark: SparkSession, path: str) -> DataFrame:
     """Share of households still saving in each quarter after they enrolled."""
     return retention.saving_retention_by_cohort(_tables(spark, path))
@@ -649,6 +661,21 @@ def household_dropout_risk(
     return retention.household_dropout_risk(_tables(spark, path), day, horizon)
 
 
+def group_reporting_rates(
+    spark: SparkSession, path: str, first: dt.date = feeds.FIRST_MONTH, last: dt.date = feeds.LAST_MONTH, grace_days: int = 15
+) -> DataFrame:
+    """Share of each woreda's open savings groups that recorded a meeting, by month."""
+    return feeds.group_reporting_rates(_tables(spark, path), first, last, grace_days)
+
+
+def aggregate_value_feed(
+    spark: SparkSession, path: str, first: dt.date = feeds.FIRST_MONTH, last: dt.date = feeds.LAST_MONTH, out: str | None = None
+) -> DataFrame:
+    """Store fund balance and members present of every place by month; earlier runs' months are replaced."""
+    feed = feeds.aggregate_value_feed(_tables(spark, path), first, last)
+    return stored.replace_months(feed, _out(spark, "aggregate_value_feed", out), first, last)
+
+
 def research_extract(
     spark: SparkSession, path: str, least_households: int = 10, key: str | None = None, out: str | None = None
 ) -> DataFrame:
@@ -743,6 +770,26 @@ def household_identity_groups(spark: SparkSession, path: str) -> DataFrame:
     return identities.household_identity_groups(_tables(spark, path))
 
 
+def merge_duplicate_households(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Merge households registered more than once and store the merged tables.
+
+    The folder then holds the household, attribute and enrolment tables, ``survivors`` (which
+    household was merged into which) and ``merged_households``, which is returned.
+    """
+    t = _tables(spark, path)
+    base = _out(spark, "merge_duplicate_households", out)
+    survivors = stored.write_table(maintenance.household_survivors(t), f"{base}/survivors")
+    merged = stored.write_case_tables(maintenance.merged_tables(t, survivors), base)
+    return stored.write_table(maintenance.merged_households(merged, survivors), f"{base}/merged_households")
+
+
+def purge_deleted_records(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Store the household tables without deleted records; return what left each table and why."""
+    outcomes = maintenance.deletion_outcomes(_tables(spark, path))
+    stored.write_case_tables(maintenance.kept_tables(outcomes), _out(spark, "purge_deleted_records", out))
+    return maintenance.outcome_counts(outcomes)
+
+
 def report_reconciliation(spark: SparkSession, path: str, element_id: int = SAVING) -> DataFrame:
     """Every value row of an element by year and outcome: reported, or lost for which reason."""
     return reconciliation.report_reconciliation(_tables(spark, path), element_id)

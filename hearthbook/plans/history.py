@@ -1,10 +1,10 @@
-"""Tables as they stood at an earlier moment, rebuilt from the change log."""
+"""Earlier versions of values, and tables as they stood at a moment, rebuilt from the change log."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions.periods import Year, ntz_literal
@@ -63,3 +63,37 @@ def restated_savings(tables: CaseTables, moment: dt.datetime = dt.datetime(2019,
     report = daily.join(households(tables), "trackedentityinstanceid").groupBy(*REPORT_KEYS).agg(*sums({n: n for n in names}))
     changed = report.where(~F.col("amount_then").eqNullSafe(F.col("amount_now")))
     return changed.select(*REPORT_KEYS, *[F.col(n).cast("double").alias(n) for n in names])
+
+
+def value_history(tables: CaseTables) -> DataFrame:
+    """Every version of each event measurement, with the time it was valid and who ended it.
+
+    A change log row holds the value that it ended; 'CREATE' rows end none.  A version starts
+    when the one before it ended, the first one when the current value was created (unknown
+    if there is none, or it is younger than the change).  The latest stored value is valid
+    until further notice.  Versions that were valid for no time are left out.
+    """
+    changes = tables.trackedentitydatavalueaudit.where(F.coalesce("audittype", F.lit("")) != "CREATE").select(
+        *VALUE_KEY, "value", F.col("created").alias("valid_to"), F.col("modifiedby").alias("ended_by"),
+        F.col("trackedentitydatavalueauditid").alias("change"), F.lit(None).cast("timestamp_ntz").alias("born"),
+    )
+    unset = F.lit(None)
+    current = latest_rows(tables.trackedentitydatavalue).select(
+        *VALUE_KEY, "value", unset.cast("timestamp_ntz").alias("valid_to"), unset.cast("string").alias("ended_by"),
+        unset.cast("long").alias("change"), F.col("created").alias("born"),
+    )
+    pair = Window.partitionBy(*VALUE_KEY)
+    in_order = pair.orderBy(F.col("change").isNull(), "valid_to", "change")
+    versions = (
+        changes.union(current)
+        .withColumn("_before", F.lag("valid_to").over(in_order))
+        .withColumn("_first", F.row_number().over(in_order) == 1)
+        .withColumn("_born", F.max("born").over(pair))
+    )
+    known = F.when(F.col("_born") <= F.col("valid_to"), F.col("_born"))
+    valid_from = (
+        F.when(F.col("change").isNull(), F.greatest("born", "_before")).when(F.col("_first"), known).otherwise(F.col("_before"))
+    )
+    return versions.withColumn("valid_from", valid_from).where(
+        F.col("valid_from").isNull() | F.col("valid_to").isNull() | (F.col("valid_from") != F.col("valid_to"))
+    ).select(*VALUE_KEY, "value", "valid_from", "valid_to", "ended_by")

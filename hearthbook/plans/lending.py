@@ -56,17 +56,23 @@ def loan_portfolio_aging(tables: CaseTables, as_of: dt.date = dt.date(2021, 12,
     )
 
 
-def vesa_cash_book(tables: CaseTables) -> DataFrame:
-    """Monthly savings, repayments, fines and loans of each savings group with its balance before and after."""
-    columns = {"savings": SAVING, "repayments": LOAN_REPAID, "fines": FINE, "loans": LOAN}
+CASH_COLUMNS = {"savings": SAVING, "repayments": LOAN_REPAID, "fines": FINE, "loans": LOAN}
+
+
+def monthly_cash(tables: CaseTables) -> DataFrame:
+    """Exact savings, repayments, fines and loans of each savings group and month, and the change they make."""
     money = _money(tables, (SAVING, LOAN), (LOAN_REPAID, FINE))
     month = month_start("report_date").alias("month")
     by_household = money.groupBy("trackedentityinstanceid", month, "dataelementid").agg(F.sum("amount").alias("amount"))
     monthly = by_household.join(_homes(tables), "trackedentityinstanceid").groupBy("organisationunitid", "month").agg(
-        *[F.coalesce(F.sum(F.when(F.col("dataelementid") == e, F.col("amount"))), F.lit(0)).cast(EXACT).alias(c) for c, e in columns.items()]
+        *[F.coalesce(F.sum(F.when(F.col("dataelementid") == e, F.col("amount"))), F.lit(0)).cast(EXACT).alias(c) for c, e in CASH_COLUMNS.items()]
     )
-    change = F.col("savings") + F.col("repayments") + F.col("fines") - F.col("loans")
+    return monthly.withColumn("change", (F.col("savings") + F.col("repayments") + F.col("fines") - F.col("loans")).cast(EXACT))
+
+
+def vesa_cash_book(tables: CaseTables) -> DataFrame:
+    """Monthly savings, repayments, fines and loans of each savings group with its balance before and after."""
     so_far = Window.partitionBy("organisationunitid").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    closing = F.sum(change.cast(EXACT)).over(so_far)
-    book = monthly.withColumn("closing", closing).withColumn("opening", F.col("closing") - change)
-    return book.select("organisationunitid", "month", *[F.col(c).cast("double").alias(c) for c in ("opening", *columns, "closing")])
+    book = monthly_cash(tables).withColumn("closing", F.sum("change").over(so_far))
+    book = book.withColumn("opening", F.col("closing") - F.col("change"))
+    return book.select("organisationunitid", "month", *[F.col(c).cast("double").alias(c) for c in ("opening", *CASH_COLUMNS, "closing")])

@@ -116,5 +116,9 @@ ATTENDED = 2681
 MEETING_NOTES = 2682
 LOAN_PURPOSE = 2683
 MEETING_DATE = 2684
+# Aggregate elements, filled per place and month.
+FUND_BALANCE = 2600
+MEMBERS_PRESENT = 2601
 PSNP_ATTRIBUTE = 3195
 HEAD_NAME_ATTRIBUTE = 3196
+HOUSEHOLD_SIZE_ATTRIBUTE = 3197

@@ -7,14 +7,18 @@ rather than a half-merged table.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthbook.functions.periods import date_literal
 from hearthbook.operators.versions import VALUE_KEY, latest_rows
 from hearthbook.session import checkpoint_dir
+from hearthbook.sources.files import table_path
+from hearthbook.sources.tables import CaseTables
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -26,6 +30,11 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return df.sparkSession.read.parquet(path)
 
 
+def write_case_tables(tables: CaseTables, folder: str) -> CaseTables:
+    """Write each table to ``<folder>/<table>.parquet``, where snapshots are read from; return the stored tables."""
+    return CaseTables.of(**{name: write_table(tables[name], table_path(folder, name)) for name in tables.names})
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions present in ``df``; other partitions stay as they were.
 
@@ -42,6 +51,21 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     )
 
 
+def replace_months(df: DataFrame, path: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Replace the stored months from ``first`` to ``last`` by those of ``df``; return these months.
+
+    Other months stay as they were.  A month that no longer has rows becomes empty.
+    """
+    checkpoint_dir(df.sparkSession)
+    rows = df.checkpoint(eager=True)
+    overwrite_partitions(rows, path, ["month"])
+    stored = df.sparkSession.read.schema(df.schema).parquet(path).where(F.col("month").between(date_literal(first), date_literal(last)))
+    nothing = df.drop("month").where(F.lit(False))
+    for part in stored.select("month").distinct().exceptAll(rows.select("month").distinct()).collect():
+        nothing.write.mode("overwrite").parquet(f"{path}/month={part['month']}")
+    return stored.select(*df.columns)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """False only where there is no such folder or it holds no rows; other errors are raised."""
     try:
