@@ -59,11 +59,12 @@ def replace_months(df: DataFrame, path: str, first: dt.date, last: dt.date) -> D
     checkpoint_dir(df.sparkSession)
     rows = df.checkpoint(eager=True)
     overwrite_partitions(rows, path, ["month"])
-    stored = df.sparkSession.read.schema(df.schema).parquet(path).where(F.col("month").between(date_literal(first), date_literal(last)))
+    in_range = F.col("month").between(date_literal(first), date_literal(last))
+    months = df.sparkSession.read.schema(df.schema).parquet(path).where(in_range).select("month").distinct()
     nothing = df.drop("month").where(F.lit(False))
-    for part in stored.select("month").distinct().exceptAll(rows.select("month").distinct()).collect():
+    for part in months.exceptAll(rows.select("month").distinct()).collect():
         nothing.write.mode("overwrite").parquet(f"{path}/month={part['month']}")
-    return stored.select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).where(in_range).select(*df.columns)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
