@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from hearthbook.llm.tables import stored
 
 CHUNK = 8192
+FIRST_LOOK = 2048  # vectors of a chunk that give a first bound
 LARGEST = 1000.0  # part of a shortened vector
 
 
@@ -105,14 +106,18 @@ def _best(targets: DataFrame, reached: DataFrame, k: int) -> DataFrame:
                 other = np.array(others, np.int64)
                 found = matrix @ np.frombuffer(b"".join(waiting), np.float16).reshape(len(other), -1).astype(np.float32).T
                 found[own[:, None] == other[None, :]] = -np.inf
-                if len(other) > k:
-                    top = np.argpartition(-found, k, axis=1)[:, :k]
-                    found, other = np.take_along_axis(found, top, 1), other[top]
-                else:
-                    other = np.broadcast_to(other, found.shape)
-                scores, near = np.concatenate([scores, found], axis=1), np.concatenate([near, other], axis=1)
-                top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-                scores, near = np.take_along_axis(scores, top, 1), np.take_along_axis(near, top, 1)
+                # Only what beats a row's k-th score is sorted; at first that is the k-th of a few.
+                least = scores[:, -1:]
+                if len(other) > k and not np.isfinite(least).all():
+                    least = np.maximum(least, np.partition(found[:, :FIRST_LOOK], -k, axis=1)[:, -k, None])
+                    least = np.nextafter(least, np.float32(-np.inf))
+                row, column = np.nonzero(found > least)
+                row = np.concatenate([np.repeat(np.arange(len(own)), k), row])
+                values = np.concatenate([scores.ravel(), found[row[scores.size:], column]])
+                order = np.lexsort((-values, row))
+                starts = np.searchsorted(row[order], np.arange(len(own)))
+                top = order[starts[:, None] + np.arange(k)]
+                scores, near = values[top], np.concatenate([near.ravel(), other[column]])[top]
                 others.clear()
                 waiting.clear()
 
