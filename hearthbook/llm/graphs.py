@@ -11,11 +11,12 @@ from hearthbook.llm.tables import stored
 def components(edges: DataFrame) -> DataFrame:
     """The smallest node of each node's component, from rows (a, b).
 
-    Returns (node, component) for every node with an edge.  Each pass takes the smallest
+    Returns (node, component) for every node with an edge.  ``edges`` should be a stored table,
+    since every pass reads it.  Each pass takes the smallest
     label among neighbours and then that label's own label, so chains shorten quickly; it
     ends when no label changes.
     """
-    links = stored(edges.select("a", "b").union(edges.select("b", "a")).toDF("node", "other").distinct(), "links")
+    links = edges.select("a", "b").union(edges.select("b", "a")).toDF("node", "other")
     labels = stored(links.groupBy("node").agg(F.min("other").alias("m")).select("node", F.least("node", "m").alias("component")), "labels")
     while True:
         near = links.join(labels.withColumnRenamed("node", "other"), "other").groupBy("node").agg(F.min("component").alias("near"))

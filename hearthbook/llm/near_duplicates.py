@@ -8,10 +8,10 @@ Jaccard similarity.  Bands of registers give candidates, and candidates are comp
 the exact Jaccard similarity of their shingles.
 
 Equal texts are compared as one.  In a band's bucket every text is first compared with two
-leaders; later passes draw new leaders for buckets whose members are still in different
-groups, until that links nothing more.  This joins large groups at little cost.  Buckets that
-still hold several groups are then compared in full, block by block, so that all texts that
-share a bucket are either in one group or known to be too different.
+leaders, which joins large groups at little cost.  Later passes draw new leaders for buckets
+whose members are still in different groups, as long as many comparisons are left and each pass
+saves half of them.  Buckets that still hold several groups are then compared in full, block by
+block, so that all texts that share a bucket are either in one group or known to be too different.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 # Blocks of a bucket hold about this many texts and bytes of shingles, which bounds a task's memory.
 BLOCK_TEXTS = 1000
 BLOCK_BYTES = 4 << 20
+# So many comparisons for each text are made in full rather than saved by another pass of leaders.
+FEW_COMPARISONS = 500
 # What a shingle weighs more than 1 at most, however often it is repeated.
 REPEAT_WEIGHT = 0.001
 
@@ -149,22 +151,27 @@ def _links_of_blocks(similarity: float):
     return compare
 
 
-def _remaining_links(buckets: DataFrame, groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) between components, from all pairs of texts that share a bucket but no component.
-
-    The largest component of a bucket is not compared with itself, so one large group
-    beside a few other texts costs no more than its size.
-    """
+def _mixed_buckets(buckets: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Buckets that hold several components, with the largest of them and the blocks and comparisons they need."""
     placed = buckets.join(groups, "node").join(sets.select("node", F.length("shingles").alias("bytes")), "node")
     parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
     largest = F.max(F.struct("n", "component", "bytes"))
-    mixed_buckets = (
+    return (
         parts.groupBy("bucket").agg(largest.alias("main"), F.sum("n").alias("n"), F.sum("bytes").alias("bytes"))
         .where("n > main.n and n > 3")  # the two leaders of three texts or fewer have met all others
         .select("bucket", F.col("main.component").alias("main"),
                 _blocks(F.col("main.n"), F.col("main.bytes")).alias("main_blocks"),
-                _blocks(F.col("n") - F.col("main.n"), F.col("bytes") - F.col("main.bytes")).alias("other_blocks"))
+                _blocks(F.col("n") - F.col("main.n"), F.col("bytes") - F.col("main.bytes")).alias("other_blocks"),
+                ((F.col("n") - F.col("main.n")) * F.col("n")).cast("double").alias("comparisons"))
     )
+
+
+def _remaining_links(buckets: DataFrame, groups: DataFrame, sets: DataFrame, mixed_buckets: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between components, from all pairs of texts that share a bucket but no component.
+
+    The largest component of a bucket is not compared with itself, so one large group
+    beside a few other texts costs no more than its size.
+    """
     # Blocks of the other components come first, then those of the largest.
     is_main = F.col("component") == F.col("main")
     by_hash = F.xxhash64("node", "bucket")
@@ -216,6 +223,8 @@ def near_duplicate_groups(
             groups.join(merged, "component", "left").select("node", F.coalesce("merged", "component").alias("component")), "groups"
         )
 
+    few = FEW_COMPARISONS * sets.count()
+    left = float("inf")
     tested = None
     turn = 0
     while True:
@@ -240,12 +249,14 @@ def near_duplicate_groups(
             "pairs",
         )
         new = judged.where(F.col("similarity") >= similarity).select(F.col("low").alias("a"), F.col("high").alias("b"))
-        if new.isEmpty():
+        groups = joined(new)
+        mixed_buckets = stored(_mixed_buckets(buckets, groups, sets), "mixed-buckets")
+        before, left = left, mixed_buckets.agg(F.sum("comparisons")).first()[0] or 0
+        if left <= few or left > before / 2:
             break
         tested = judged.select("a", "b") if tested is None else tested.union(judged.select("a", "b"))
-        groups = joined(new)
         turn += 1
-    rest = stored(_remaining_links(buckets, groups, sets, similarity), "remaining-links")
+    rest = stored(_remaining_links(buckets, groups, sets, mixed_buckets, similarity), "remaining-links")
     if not rest.isEmpty():
         groups = joined(rest)
 
