@@ -13,9 +13,11 @@ from __future__ import annotations
 import heapq
 import os
 import re
+import string
 from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,14 +27,17 @@ from hearthbook.llm.held import held
 from hearthbook.llm.tables import stored
 from hearthbook.llm.words import slices
 
-MEMO_WORDS = 600_000
+MEMO_WORDS = 900_000
+MARKS = string.punctuation.encode()
 
 
 class _TokenBytes(dict):
     """Ids of white-space separated words as little-endian 32-bit bytes.
 
     No token of these vocabularies spans white space, so a text's ids are those of its
-    words in order, and words repeat enough to be worth remembering.
+    words in order, and words repeat enough to be worth remembering.  Where the tokenizer
+    parts letters from punctuation marks and its vocabulary tells which tokens end a word,
+    many words of letters are encoded as one text, and remembered without the marks after them.
     """
 
     def __init__(self, path: str):
@@ -45,6 +50,12 @@ class _TokenBytes(dict):
         # Added tokens are looked for before case is folded.
         added = [re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.added = re.compile(b"|".join(added) or b"(?!)", re.IGNORECASE)
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab() if suffix else {}
+        self.ends_word = np.zeros(max(vocabulary.values(), default=-1) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.letters: dict[bytes, bytes] = {}  # words that are one word of letters to the tokenizer
+        self.marks: dict[bytes, bytes | None] = {b"": b""}  # marks after a letter; None if not parted from it
 
     def words(self, text: str | None) -> list[bytes]:
         """The text's words; ASCII words are lower-cased if the tokenizer does so, as fewer words then differ.
@@ -63,14 +74,55 @@ class _TokenBytes(dict):
             low if low.isascii() and not (special and self.added.search(low)) else word for word, low in zip(found.split(), lower)
         ]
 
-    def learn(self, words: list[bytes]) -> None:
-        new = list(set(words).difference(self))
-        if len(self) + len(new) > MEMO_WORDS:
+    def ids(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of each different word."""
+        if len(self) + len(self.letters) + len(self.marks) > MEMO_WORDS:
             self.clear()
-            new = list(set(words))
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch(list(map(bytes.decode, part)), add_special_tokens=False)):
+            self.letters, self.marks = {}, {b"": b""}
+        found = {word: self._from_parts(word) or self.get(word) for word in set(words)}
+        new = [word for word, ids in found.items() if ids is None]
+        if len(self.ends_word):
+            self._encode_letters(list({word.rstrip(MARKS) for word in new if self._has_parts(word)}.difference(self.letters)))
+        self._encode([word for word in new if self._from_parts(word) is None])
+        found.update((word, self._from_parts(word) or self[word]) for word in new)
+        return found
+
+    def _from_parts(self, word: bytes) -> bytes | None:
+        body = word.rstrip(MARKS)
+        ids, after = self.letters.get(body), self.marks.get(word[len(body) :])
+        return None if ids is None or after is None else ids + after
+
+    def _has_parts(self, word: bytes) -> bool:
+        """Whether a word is letters and then marks that the tokenizer parts from them."""
+        body = word.rstrip(MARKS)
+        marks = word[len(body) :]
+        if not body.decode().isalpha():
+            return False
+        if marks not in self.marks:
+            letter = self.tokenizer.encode("a", add_special_tokens=False).ids
+            found = self.tokenizer.encode("a" + marks.decode(), add_special_tokens=False)
+            n = len(letter)
+            parted = found.ids[:n] == letter and found.word_ids[n - 1 : n] != found.word_ids[n : n + 1]
+            self.marks[marks] = array("I", found.ids[n:]).tobytes() if parted else None
+        return self.marks[marks] is not None
+
+    def _encode_letters(self, words: list[bytes], together: int = 100) -> None:
+        """Remember the ids of words of letters, but for those that the tokenizer takes apart."""
+        for at in range(0, len(words), together):
+            part = words[at : at + together]
+            text = b" ".join(part)
+            ids = np.array(self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(part) and not self.added.search(text):
+                whole, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
+                self.letters.update(zip(part, [whole[a:b] for a, b in zip(cuts, cuts[1:])]))
+            elif len(part) > 1:
+                self._encode_letters(part, 1)
+
+    def _encode(self, words: list[bytes]) -> None:
+        for at in range(0, len(words), 10_000):
+            part = words[at : at + 10_000]
+            for word, found in zip(part, self.tokenizer.encode_batch_fast(list(map(bytes.decode, part)), add_special_tokens=False)):
                 self[word] = array("I", found.ids).tobytes()
 
 
@@ -115,9 +167,9 @@ def token_pieces(
             for part in slices(batch, "text"):
                 rows, starts, lengths, totals, ids = [], [], [], [], []
                 texts = [known.words(t) for t in part.column("text").to_pylist()]
-                known.learn([w for words in texts for w in words])
+                known_ids = known.ids([w for words in texts for w in words])
                 for row, words in enumerate(texts):
-                    whole = b"".join(map(known.__getitem__, words)) + last
+                    whole = b"".join(map(known_ids.__getitem__, words)) + last
                     tokens = len(whole) // 4
                     points = cut_points(tokens, size, halvings)
                     for a, b in zip(points, points[1:]):
